@@ -20,6 +20,19 @@ YELLOW_COLUMNS_DDL = (
 )
 YELLOW_COLUMNS = [part.strip().split(" ")[0] for part in YELLOW_COLUMNS_DDL.split(",")]
 
+# The raw ingestion table: yellow and green files united by name, plus the
+# taxi type and the extraction time the loader stamps.
+RAW_TRIPS_DDL = (
+    "VendorID BIGINT, tpep_pickup_datetime TIMESTAMP_NTZ, tpep_dropoff_datetime TIMESTAMP_NTZ, "
+    "lpep_pickup_datetime TIMESTAMP_NTZ, lpep_dropoff_datetime TIMESTAMP_NTZ, passenger_count BIGINT, "
+    "trip_distance DOUBLE, RatecodeID BIGINT, store_and_fwd_flag STRING, PULocationID BIGINT, "
+    "DOLocationID BIGINT, payment_type BIGINT, fare_amount DOUBLE, extra DOUBLE, mta_tax DOUBLE, "
+    "tip_amount DOUBLE, tolls_amount DOUBLE, improvement_surcharge DOUBLE, total_amount DOUBLE, "
+    "congestion_surcharge DOUBLE, airport_fee DOUBLE, trip_type BIGINT, taxi_type STRING, "
+    "extracted_at TIMESTAMP_NTZ"
+)
+RAW_TRIPS_COLUMNS = [part.strip().split(" ")[0] for part in RAW_TRIPS_DDL.split(",")]
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
