@@ -31,16 +31,33 @@ def spark_rows(df: DataFrame):
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(actual, expected, places: int = 6, ordered: bool = False):
-    a = normalize_rows(actual, places)
-    e = normalize_rows(expected, places)
-    if ordered:
-        assert a == e, f"\nactual:   {a[:20]}\nexpected: {e[:20]}"
-    else:
-        ca, ce = Counter(a), Counter(e)
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=rel)
+    return x == y
+
+
+def _rows_close(a, b, rel: float) -> bool:
+    return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, round(v, 3)) if isinstance(v, float) else (1, str(v)) for v in row)
+
+
+def assert_same_rows(actual, expected, places: int = 6, ordered: bool = False, rel: float = 1e-9):
+    """Rows equal as multisets (or in order); floats compare with a relative tolerance."""
+    a = normalize_rows(actual, 12)
+    e = normalize_rows(expected, 12)
+    if not ordered:
+        a, e = sorted(a, key=_sort_key), sorted(e, key=_sort_key)
+    bad = [(x, y) for x, y in zip(a, e) if not _rows_close(x, y, rel)]
+    if len(a) != len(e) or bad:
+        ca, ce = Counter(normalize_rows(actual, places)), Counter(normalize_rows(expected, places))
         missing = list((ce - ca).elements())[:10]
         extra = list((ca - ce).elements())[:10]
-        assert ca == ce, f"\nmissing: {missing}\nextra:   {extra}\n({len(a)} actual vs {len(e)} expected rows)"
+        raise AssertionError(f"\nfirst differences: {bad[:5]}\nmissing: {missing}\nextra:   {extra}\n"
+                             f"({len(a)} actual vs {len(e)} expected rows)")
 
 
 def assert_matches_sql(df: DataFrame, con, sql: str, places: int = 6, ordered: bool = False):
