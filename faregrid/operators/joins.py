@@ -4,6 +4,11 @@ A lookup is broadcast only after a bounded check proves it small: counting at
 most ``max_rows + 1`` of its rows stops early however big the table is. A
 lookup above the bound is joined by an ordinary shuffle join, so the job
 still works when a "small" table turns out not to be.
+
+The check is meant for lookups read from storage. A side computed by the job
+itself (an aggregate, a filtered join) would be computed once more just to be
+counted; such joins are left to adaptive execution, which measures the
+shuffled side at run time and switches to a broadcast join when it is small.
 """
 
 from __future__ import annotations

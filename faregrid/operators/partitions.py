@@ -48,8 +48,8 @@ def rewrite_partitions(spark: SparkSession, table: str, partition_column: str, t
     replacement = new_contents(current.filter(in_touched)).select(*current.columns)
     replacement.write.mode("overwrite").parquet(staging_path)
     staged = spark.read.parquet(staging_path).select(*current.columns)
-    for value in touched:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_column} = {_literal(value)})")
+    specs = ", ".join(f"PARTITION ({partition_column} = {_literal(v)})" for v in touched)
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
     staged.write.insertInto(table)
     spark.catalog.refreshTable(table)
     return spark.table(table)

@@ -155,10 +155,13 @@ def run_window_reports(staged: DataFrame, windows: DataFrame) -> DataFrame:
     pieces = window_days(windows)
     with_date = staged.withColumn("pickup_date", F.to_date("pickup_datetime"))
     daily = _partial_sums(with_date, ["pickup_date", "taxi_type", "payment_type_name"])
+    # Both joins are on the date. The daily rows and the edge pieces are
+    # derived, so their size is only known at run time: adaptive execution
+    # turns these into broadcast joins when the shuffled side proves small.
     whole = pieces.filter("whole_day").select("run_id", "pickup_date")
-    from_whole = whole.join(broadcast_if_small(daily), "pickup_date")
+    from_whole = whole.join(daily, "pickup_date")
     partial = pieces.filter(~F.col("whole_day")).select("run_id", "pickup_date", "piece_start", "piece_end")
-    edge_trips = (with_date.join(broadcast_if_small(partial), "pickup_date")
+    edge_trips = (with_date.join(partial, "pickup_date")
                   .filter((F.col("pickup_datetime") >= F.col("piece_start"))
                           & (F.col("pickup_datetime") < F.col("piece_end"))))
     from_edges = _partial_sums(edge_trips, ["run_id", "pickup_date", "taxi_type", "payment_type_name"])

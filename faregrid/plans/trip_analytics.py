@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from faregrid.functions.calendar import duration_hours, in_month, on_day
 from faregrid.functions.measures import exact_sum
-from faregrid.operators.joins import broadcast_if_small, join_dimension
+from faregrid.operators.joins import is_small, join_dimension
 from faregrid.sources.tables import (GREEN_PICKUP, YELLOW_DROPOFF, YELLOW_PICKUP,
                                      read_table, trips_of_type)
 
@@ -91,6 +91,8 @@ def tips_by_dropoff_zone(raw_trips: DataFrame, zones: DataFrame, month: str = "2
     """
     spark = raw_trips.sparkSession
     names = zones.select("LocationID", "Zone")
+    # Subsets of a lookup proven small are broadcast without another check.
+    hint = F.broadcast if is_small(names) else (lambda df: df)
     if pickup_zone is None:
         pickup_names = names.filter(F.col("LocationID") == DEFAULT_TIP_PICKUP_ID).select(F.col("Zone").alias("pu_name"))
     else:
@@ -106,8 +108,8 @@ def tips_by_dropoff_zone(raw_trips: DataFrame, zones: DataFrame, month: str = "2
                        .select(F.col("LocationID").alias("do_id"), F.col("Zone").alias("dropoff_zone"))
     trips = (trips_of_type(raw_trips, "green").filter(in_month(GREEN_PICKUP, month))
              .select("PULocationID", "DOLocationID", "tip_amount"))
-    trips = trips.join(broadcast_if_small(pickup_ids), F.col("PULocationID") == F.col("pu_id"), "left_semi")
-    trips = trips.join(broadcast_if_small(dropoff_ids), F.col("DOLocationID") == F.col("do_id"), "inner")
+    trips = trips.join(hint(pickup_ids), F.col("PULocationID") == F.col("pu_id"), "left_semi")
+    trips = trips.join(hint(dropoff_ids), F.col("DOLocationID") == F.col("do_id"), "inner")
     return (trips.groupBy("dropoff_zone").agg(exact_sum("tip_amount").alias("total_tip"))
                  .orderBy(F.col("total_tip").desc_nulls_last(), F.col("dropoff_zone").asc()))
 

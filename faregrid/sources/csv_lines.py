@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.operators.joins import broadcast_if_small
 
 # Declared columns of a green-trip CSV file, in header order, with their types.
 GREEN_CSV_COLUMNS = [
@@ -96,7 +95,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def classify_line_table(lines: DataFrame, columns: list[tuple[str, str]] = GREEN_CSV_COLUMNS) -> DataFrame:
     """Classify a table of landed lines; each file's line 1 is its header."""
-    headers = broadcast_if_small(file_headers(lines))
+    # One header row per file; adaptive execution broadcasts it at run time.
+    headers = file_headers(lines)
     with_header = lines.filter(F.col("line_number") != 1).join(headers, "file_path", "left")
     return classify(with_header, columns, header=F.coalesce(F.col("__header"), F.lit("")),
                     keep=["file_path", "line_number"])
