@@ -51,6 +51,15 @@ def _parse(text: Column, data_type: str) -> Column:
     return text
 
 
+def _parses(text: Column, kind: Column) -> Column:
+    """Whether non-empty ``text`` parses as the type named by ``kind``."""
+    return (F.when(kind == "bigint", text.rlike(_INTEGER_TEXT) & text.try_cast("bigint").isNotNull())
+             .when(kind == "double", text.rlike(_DECIMAL_TEXT) & text.try_cast("double").isNotNull())
+             .when(kind == "timestamp_ntz", text.rlike(_TIME_TEXT)
+                   & F.try_to_timestamp(text, F.lit(TIME_FORMAT)).isNotNull())
+             .otherwise(F.lit(True)))
+
+
 def classify(lines: DataFrame, columns: list[tuple[str, str]] = GREEN_CSV_COLUMNS,
              header: Column | None = None, keep: list[str] | None = None) -> DataFrame:
     """Data lines of ``lines`` (column ``line``) with ``outcome``, ``reason`` and typed columns.
@@ -75,10 +84,13 @@ def classify(lines: DataFrame, columns: list[tuple[str, str]] = GREEN_CSV_COLUMN
         *keep, "clean_line", "__count_ok", *[f"__raw{i}" for i in range(len(columns))],
         *[F.when(F.col(f"__raw{i}") != "", _parse(F.col(f"__raw{i}"), t)).alias(f"__val{i}")
           for i, (_, t) in enumerate(columns)])
-    any_bad = F.lit(False)
-    for i in range(len(columns)):
-        raw, val = F.col(f"__raw{i}"), F.col(f"__val{i}")
-        any_bad = any_bad | F.coalesce((raw != "") & val.isNull(), F.lit(False))
+    # One compact expression decides validity; filters on the outcome are
+    # pushed below this projection, and a per-column expansion would be
+    # copied into them.
+    raws = F.array(*[F.col(f"__raw{i}") for i in range(len(columns))])
+    kinds = F.array(*[F.lit(t) for _, t in columns])
+    any_bad = F.exists(F.zip_with(raws, kinds, lambda raw, kind: (raw != "") & ~_parses(raw, kind)),
+                       lambda bad: F.coalesce(bad, F.lit(False)))
     reason = (F.when(~F.col("__count_ok"), F.lit(REJECT_FIELD_COUNT))
                .when(any_bad, F.lit(REJECT_BAD_VALUE)))
     classified = staged.select(*keep, "clean_line", reason.alias("reason"),
