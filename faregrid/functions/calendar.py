@@ -26,8 +26,8 @@ def as_datetime(value) -> dt.datetime:
 
 
 def ntz(value) -> Column:
-    """A ``TIMESTAMP_NTZ`` literal."""
-    return F.lit(as_datetime(value)).cast("timestamp_ntz")
+    """A ``TIMESTAMP_NTZ`` literal, built from text so that no time zone can shift it."""
+    return F.lit(as_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def in_window(column: Column | str, start, end) -> Column:

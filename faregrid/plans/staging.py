@@ -213,6 +213,37 @@ WHERE rn = 1
 """
 
 
+def staging_batch_sql(start: str, end: str) -> str:
+    """Staging rows of a window before deduplication, as plain SQL."""
+    return f"""
+SELECT c.pickup_datetime, c.dropoff_datetime, c.pickup_location_id, c.dropoff_location_id, c.taxi_type,
+       c.payment_type_id, coalesce(p.payment_type_name, 'unknown') AS payment_type_name, c.passenger_count,
+       c.trip_distance, c.fare_amount, c.total_amount, c.extracted_at
+FROM (SELECT tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+             CAST(PULocationID AS INTEGER) AS pickup_location_id, CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
+             taxi_type, CAST(payment_type AS INTEGER) AS payment_type_id,
+             CAST(passenger_count AS INTEGER) AS passenger_count, trip_distance, fare_amount, total_amount, extracted_at
+      FROM raw_trips
+      WHERE tpep_pickup_datetime >= TIMESTAMP '{start}' AND tpep_pickup_datetime < TIMESTAMP '{end}'
+        AND tpep_dropoff_datetime IS NOT NULL AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
+        AND fare_amount >= 0) c
+LEFT JOIN payment_types p ON c.payment_type_id = p.payment_type_id
+"""
+
+
+def delete_insert_sql(target: tuple[str, str], batch: tuple[str, str]) -> str:
+    """Target staging rows whose key is not in the batch, plus every batch row."""
+    return f"""
+WITH target AS ({staging_sql(*target)}), batch AS ({staging_batch_sql(*batch)})
+SELECT * FROM target t
+WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.taxi_type = t.taxi_type AND b.pickup_datetime = t.pickup_datetime
+                  AND b.dropoff_datetime = t.dropoff_datetime AND b.pickup_location_id = t.pickup_location_id
+                  AND b.dropoff_location_id = t.dropoff_location_id AND b.fare_amount = t.fare_amount)
+UNION ALL
+SELECT * FROM batch
+"""
+
+
 def report_sql(start: str, end: str, all_taxi_types: bool = False) -> str:
     """The daily report as plain SQL over the staging query."""
     return f"""
