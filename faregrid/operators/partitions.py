@@ -55,6 +55,12 @@ def rewrite_partitions(spark: SparkSession, table: str, partition_column: str, t
     return spark.table(table)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` in the shared folder and read it back, cutting its lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def partition_values(df: DataFrame, partition_column: str) -> list:
     """Distinct partition values present in ``df`` (a short list)."""
     return sorted(r[0] for r in df.select(partition_column).distinct().collect() if r[0] is not None)
