@@ -18,6 +18,7 @@ atomic; it assumes a single writer per table.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,17 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def table_partitions(spark: SparkSession, table: str, partition_column: str) -> list[str]:
+    """Partition values of a catalog table, from the catalog alone (no file is read)."""
+    prefix = f"{partition_column}="
+    values = []
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        for part in row[0].split("/"):
+            if part.startswith(prefix):
+                values.append(unquote(part[len(prefix):]))
+    return sorted(values)
+
+
 def partition_values(df: DataFrame, partition_column: str) -> list:
     """Distinct partition values present in ``df`` (a short list)."""
     return sorted(r[0] for r in df.select(partition_column).distinct().collect() if r[0] is not None)
