@@ -119,8 +119,11 @@ entries AS (
 )
 """
 
-BOOK_LOOKUP_LOAD_SQL = BOOKS_SQL + """
-SELECT request_id, bibkey,
+# The row id: the first 32 hex digits of SHA-256 over the JSON-encoded key parts joined by U+0001.
+ROW_ID_SQL = ("left(sha256(to_json([CAST(request_id AS VARCHAR)]) || chr(1) || to_json([CAST(bibkey AS VARCHAR)])), 32)")
+
+BOOK_LOOKUP_LOAD_SQL = BOOKS_SQL + f"""
+SELECT request_id, bibkey, {ROW_ID_SQL} AS row_id,
        json_extract_string(rec, '$.url') AS url, json_extract_string(rec, '$.key') AS key,
        json_extract_string(rec, '$.title') AS title,
        CAST(json_extract(rec, '$.number_of_pages') AS BIGINT) AS number_of_pages,
@@ -128,8 +131,8 @@ SELECT request_id, bibkey,
 FROM books
 """
 
-BOOK_AUTHOR_ROWS_SQL = BOOKS_SQL + """
-SELECT request_id, bibkey, CAST(i AS INTEGER) AS position,
+BOOK_AUTHOR_ROWS_SQL = BOOKS_SQL + f"""
+SELECT request_id, bibkey, CAST(i AS INTEGER) AS position, {ROW_ID_SQL} AS parent_row_id,
        json_extract_string(rec, '$.authors[' || i || '].name') AS name,
        json_extract_string(rec, '$.authors[' || i || '].url') AS url
 FROM books, range(CAST(coalesce(json_array_length(rec, '$.authors'), 0) AS BIGINT)) r(i)

@@ -19,9 +19,9 @@ def test_root_and_children_match_sql(spark, request, folder):
     con = duck_for(tables)
     responses = read_table(spark, tables, "book_responses")
     books = bk.book_lookup_load(responses)
-    assert_matches_sql(books.drop("row_id"), con, bk.BOOK_LOOKUP_LOAD_SQL)
+    assert_matches_sql(books, con, bk.BOOK_LOOKUP_LOAD_SQL)
     authors = bk.book_author_rows(responses)
-    assert_matches_sql(authors.drop("parent_row_id"), con, bk.BOOK_AUTHOR_ROWS_SQL)
+    assert_matches_sql(authors, con, bk.BOOK_AUTHOR_ROWS_SQL)
     assert books.select("row_id").distinct().count() == books.count()
     orphans = authors.join(books, authors.parent_row_id == books.row_id, "left_anti").count()
     assert orphans == 0
