@@ -86,6 +86,14 @@ def produced_tables(book_responses: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
+def write_book_tables(spark: SparkSession, book_responses: DataFrame, database: str, location: str) -> DataFrame:
+    """Write the root table and its child tables into ``database``; return the root table."""
+    ensure_database(spark, database, location)
+    for name, df in produced_tables(book_responses).items():
+        df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+    return spark.table(f"`{database}`.`{ROOT_TABLE}`")
+
+
 def full_refresh(spark: SparkSession, book_responses: DataFrame, database: str, location: str) -> DataFrame:
     """Discard the source's tables and load state, then load everything again.
 
@@ -155,8 +163,15 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "book_responses")
 
 
+def _run_database(spark: SparkSession, label: str) -> tuple[str, str]:
+    folder = new_run_dir(spark, label)
+    return label.replace("-", "_") + "_" + folder.rsplit("-", 1)[-1], folder
+
+
 def run_book_lookup_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return book_lookup_load(_responses(spark, tables_dir))
+    """Writes the books table and its child tables, returns the books table."""
+    database, folder = _run_database(spark, "books")
+    return write_book_tables(spark, _responses(spark, tables_dir), database, folder)
 
 
 def run_book_author_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,6 +188,5 @@ def run_book_request_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_book_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = new_run_dir(spark, "books")
-    database = "books_" + folder.rsplit("-", 1)[-1]
+    database, folder = _run_database(spark, "books-refresh")
     return full_refresh(spark, _responses(spark, tables_dir), database, folder)

@@ -21,7 +21,7 @@ from pyspark.sql.types import (ByteType, DataType, DecimalType, DoubleType, Floa
                                ShortType, StringType, StructField, StructType)
 
 from faregrid.functions.calendar import as_datetime, between_days
-from faregrid.functions.names import name_mapping, normalize_names
+from faregrid.functions.names import name_mapping
 from faregrid.operators.materialize import ensure_database, save_table
 from faregrid.session import new_run_dir
 from faregrid.sources.tables import YELLOW_COLUMNS, YELLOW_COLUMNS_DDL, YELLOW_DROPOFF, read_table, trips_of_type
@@ -190,6 +190,14 @@ def union_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 # Names --------------------------------------------------------------------------
 
+def renamed_view(spark: SparkSession, source_table: str, view: str) -> DataFrame:
+    """A view of ``source_table`` with snake-case column names; fails on collisions, copies nothing."""
+    pairs = name_mapping(spark.table(source_table).columns)
+    columns = ", ".join(f"`{source}` AS `{target}`" for source, target in pairs)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {source_table}")
+    return spark.table(view)
+
+
 def column_name_mapping(df: DataFrame) -> DataFrame:
     """(source_name, target_name) for every column; fails if two targets collide."""
     return df.sparkSession.createDataFrame(name_mapping(df.columns), "source_name string, target_name string")
@@ -244,9 +252,14 @@ def run_repartition_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_normalize_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = read_table(spark, tables_dir, "raw_trips")
-    normalize_names(raw)  # fails on a collision before anything is returned
-    return column_name_mapping(raw)
+    """Registers the raw table, renames its columns through a view, returns the mapping."""
+    folder = new_run_dir(spark, "names")
+    suffix = folder.rsplit("-", 1)[-1]
+    ensure_database(spark, f"names_{suffix}", folder)
+    spark.catalog.createTable(f"names_{suffix}.raw_trips", path=f"{tables_dir.rstrip('/')}/raw_trips.parquet",
+                              source="parquet")
+    renamed_view(spark, f"names_{suffix}.raw_trips", f"names_{suffix}.raw_trips_snake")
+    return column_name_mapping(read_table(spark, tables_dir, "raw_trips"))
 
 
 def run_table_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from faregrid.functions.names import normalize_names
 from faregrid.plans import warehouse as wh
 from faregrid.sources.tables import YELLOW_COLUMNS, read_table, trips_of_type
 from tests.compare import assert_matches_sql, assert_same_rows, spark_rows
@@ -106,7 +107,15 @@ def test_names(spark, raw, sf_mid):
     assert_matches_sql(wh.run_normalize_column_names(spark, sf_mid), duck_for(sf_mid), wh.NORMALIZE_COLUMN_NAMES_SQL)
     clash = spark.createDataFrame([(1, 2)], "VendorID int, vendor_id int")
     with pytest.raises(ValueError):
-        wh.normalize_names(clash)
+        normalize_names(clash)
+
+
+def test_renamed_view(spark, sf_small, tmp_path):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS names_test LOCATION '{tmp_path}/db'")
+    spark.catalog.createTable("names_test.raw", path=f"{sf_small}/raw_trips.parquet", source="parquet")
+    view = wh.renamed_view(spark, "names_test.raw", "names_test.raw_snake")
+    assert "pu_location_id" in view.columns and "vendor_id" in view.columns
+    assert view.count() == spark.table("names_test.raw").count()
 
 
 def test_lifecycle(spark, sf_small):
