@@ -24,7 +24,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[4]", shuffle_partitions=4,
-                            extra={"spark.ui.enabled": "false"})
+                            extra={"spark.ui.enabled": "false",
+                                   "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="faregrid-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="faregrid-tests-")
