@@ -102,9 +102,9 @@ def tips_by_dropoff_zone(raw_trips: DataFrame, zones: DataFrame, month: str = "2
     else:
         dropoff_names = spark.createDataFrame([(z,) for z in dropoff_zones], "do_name string")
     # Lookup ids whose name is wanted, in each role; both are subsets of the lookup.
-    pickup_ids = names.join(F.broadcast(pickup_names.distinct()), F.col("Zone") == F.col("pu_name"), "left_semi") \
+    pickup_ids = names.join(hint(pickup_names.distinct()), F.col("Zone") == F.col("pu_name"), "left_semi") \
                       .select(F.col("LocationID").alias("pu_id"))
-    dropoff_ids = names.join(F.broadcast(dropoff_names.distinct()), F.col("Zone") == F.col("do_name"), "left_semi") \
+    dropoff_ids = names.join(hint(dropoff_names.distinct()), F.col("Zone") == F.col("do_name"), "left_semi") \
                        .select(F.col("LocationID").alias("do_id"), F.col("Zone").alias("dropoff_zone"))
     trips = (trips_of_type(raw_trips, "green").filter(in_month(GREEN_PICKUP, month))
              .select("PULocationID", "DOLocationID", "tip_amount"))
