@@ -25,8 +25,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     if compression:
         writer = writer.option("compression", compression)
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
-        df.sparkSession.read.parquet(path).select(*df.columns)
+    # Partition columns are read back from folder names, so restore the column order.
+    return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
 def save_table(df: DataFrame, name: str, path: str, mode: str = "overwrite",
