@@ -29,11 +29,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 
-def prefixed(dim: DataFrame, prefix: str) -> DataFrame:
-    """The lookup with every column renamed ``<prefix><name>`` (for role-playing joins)."""
-    return dim.select([F.col(c).alias(f"{prefix}{c}") for c in dim.columns])
-
-
 def join_dimension(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                    how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Equi-join facts to a lookup; inner drops null and unmatched keys, left keeps them."""

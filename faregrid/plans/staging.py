@@ -42,7 +42,6 @@ STAGING_DDL = ("pickup_datetime TIMESTAMP_NTZ, dropoff_datetime TIMESTAMP_NTZ, p
                "passenger_count INT, trip_distance DOUBLE, fare_amount DOUBLE, total_amount DOUBLE, "
                "extracted_at TIMESTAMP_NTZ")
 REPORT_KEY = ["pickup_date", "taxi_type", "payment_type_name"]
-REPORT_MEASURES = ["trip_count", "total_fare_amount", "total_amount", "total_trip_distance"]
 REPORT_DDL = ("pickup_date DATE, taxi_type STRING, payment_type_name STRING, trip_count BIGINT, "
               "total_fare_amount DOUBLE, total_amount DOUBLE, total_trip_distance DOUBLE")
 UNKNOWN_PAYMENT = "unknown"

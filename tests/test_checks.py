@@ -28,6 +28,14 @@ def test_checks_match_sql(spark, request, folder, job, sql):
     assert_matches_sql(job(spark, tables), duck_for(tables), sql)
 
 
+def test_check_rows_have_the_declared_schema(spark):
+    from pyspark.sql.types import StructType
+    df = spark.createDataFrame([(1,)], "k int")
+    rows = q.combine(q.not_null(df), q.unique(df), q.primary_key(df, ["k"]), q.duplicate_keys(df, ["k"]))
+    declared = StructType.fromDDL(q.CHECK_DDL)
+    assert [(f.name, f.dataType) for f in rows.schema.fields] == [(f.name, f.dataType) for f in declared.fields]
+
+
 def test_pass_and_fail_cases(spark):
     df = spark.createDataFrame([(1, "a", 2.0), (2, "a", None), (None, "b", -1.0)], "k int, s string, x double")
     rows = {(r.check_name, r.column_name): (r.violations, r.passed) for r in

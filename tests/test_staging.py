@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from faregrid.plans import staging as st
 from faregrid.sources.tables import read_table
@@ -56,6 +57,8 @@ def test_edge_rows_report(spark, payments):
     raw = spark.createDataFrame(edge_rows(), RAW_DDL)
     staged = st.staging_trips(raw, payments, "2024-01-01", "2024-01-02")
     assert staged.columns == st.STAGING_COLUMNS
+    declared = StructType.fromDDL(st.STAGING_DDL)
+    assert [f.dataType for f in staged.schema.fields] == [f.dataType for f in declared.fields]
     assert staged.count() == 6
     report = st.trips_report(staged, "2024-01-01", "2024-01-02")
     d = dt.date(2024, 1, 1)
