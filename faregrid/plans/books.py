@@ -116,7 +116,7 @@ def full_refresh(spark: SparkSession, book_responses: DataFrame, database: str,
     return spark.table(f"`{database}`.`{ROOT_TABLE}`")
 
 
-# Reference SQL ----------------------------------------------------------------
+# The same questions in plain SQL -------------------------------------------------
 
 BOOKS_SQL = """
 WITH ok AS (SELECT request_id, body FROM book_responses WHERE status_code = 200),

@@ -34,7 +34,7 @@ def csv_uncompressed_size(lines: DataFrame) -> DataFrame:
     return cl.sizes_from_lines(lines)
 
 
-# Reference SQL ----------------------------------------------------------------
+# The same questions in plain SQL -------------------------------------------------
 
 def _typed_sql(i: int, data_type: str) -> str:
     x = f"fs[{i + 1}]"

@@ -179,7 +179,7 @@ def dedup_latest_extraction(raw_trips: DataFrame) -> DataFrame:
     return latest_per_key(raw_trips, key, "extracted_at")
 
 
-# Reference SQL ----------------------------------------------------------------
+# The same questions in plain SQL -------------------------------------------------
 
 def staging_sql(start: str, end: str, all_taxi_types: bool = False) -> str:
     """Staging as plain SQL over ``raw_trips`` and ``payment_types``."""
