@@ -21,7 +21,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     """Write ``df`` as Parquet at ``path`` and return the written table read back."""
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     if compression:
         writer = writer.option("compression", compression)
     writer.parquet(path)

@@ -127,7 +127,8 @@ def rejected_rows(classified: DataFrame, keep: tuple[str, ...] = ("file_path", "
 def ingest_lines(classified: DataFrame, path: str,
                  columns: list[tuple[str, str]] = GREEN_CSV_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Write valid rows and rejects in one pass (partitioned by outcome); return both read back."""
-    classified.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    # Static overwrite replaces the whole folder, so an outcome absent from this run leaves nothing behind.
+    classified.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(path)
     spark = classified.sparkSession
     stored = spark.read.parquet(path)
     return valid_rows(stored, columns), rejected_rows(stored)

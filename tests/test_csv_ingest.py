@@ -32,6 +32,17 @@ def test_one_pass_ingest_writes_both(spark, sf_mid, tmp_path):
     assert {"outcome=reject", "outcome=valid"} <= set(os.listdir(tmp_path / "out"))
 
 
+def test_rerun_replaces_both_outcomes(spark, tmp_path):
+    header = cl.GREEN_CSV_HEADER
+    good = '2,2024-01-03 21:58:51,2024-01-03 22:14:12,"N",1,32,194,3,1.39,7.34,0.0,0.5,0.00,0.0,,1.0,8.84,2,1,0.0'
+    ddl = "file_path string, line_number long, line string"
+    with_reject = spark.createDataFrame([("f", 1, header), ("f", 2, good), ("f", 3, "bad")], ddl)
+    clean = spark.createDataFrame([("f", 1, header), ("f", 2, good)], ddl)
+    ci.ingest_csv_trips(with_reject, str(tmp_path / "out"))
+    typed, rejects = ci.ingest_csv_trips(clean, str(tmp_path / "out"))
+    assert typed.count() == 1 and rejects.count() == 0
+
+
 def test_hand_made_lines(spark):
     header = cl.GREEN_CSV_HEADER
     good = '2,2024-01-03 21:58:51,2024-01-03 22:14:12,"N",1,32,194,3,1.39,7.34,0.0,0.5,0.00,0.0,,1.0,8.84,2,1,0.0'
