@@ -168,3 +168,39 @@ def sizes_from_files(spark: SparkSession, folder: str, pattern: str = "*.csv*")
     line feed is counted one byte long.
     """
     return sizes_from_lines(text_lines(spark, folder, pattern))
+
+
+def exact_sizes_from_files(spark: SparkSession, folder: str, pattern: str = "*.csv*",
+                           chunk_bytes: int = 8 << 20) -> DataFrame:
+    """Exact uncompressed size of each file under ``folder``, counted by streaming it.
+
+    Files are listed without reading them; each task then streams its files
+    (decompressing gzip) in fixed-size chunks and counts bytes, so a file of
+    any size is never held in memory.
+    """
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+               .option("pathGlobFilter", pattern).load(folder).select("path"))
+
+    def count(batches):
+        import gzip
+
+        import pandas as pd
+        from pyarrow import fs
+
+        from faregrid.session import local_path
+        for pdf in batches:
+            sizes = []
+            for path in pdf["path"]:
+                local = local_path(path)
+                filesystem, inner = fs.FileSystem.from_uri("file://" + local if local is not None else path)
+                total = 0
+                with filesystem.open_input_stream(inner, compression=None) as raw:
+                    stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
+                    while chunk := stream.read(chunk_bytes):
+                        total += len(chunk)
+                sizes.append(total)
+            yield pd.DataFrame({"file_path": pdf["path"], "size_bytes": sizes})
+
+    sizes = listing.mapInPandas(count, "file_path string, size_bytes long")
+    mib = F.round(F.col("size_bytes").cast("decimal(38,0)") / F.lit(1048576), 2).cast("double")
+    return sizes.select("file_path", "size_bytes", mib.alias("size_mib"))

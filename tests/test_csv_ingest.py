@@ -73,3 +73,15 @@ def test_gzip_files_give_the_same_rows(spark, sf_small, tmp_path):
              for r in cl.sizes_from_files(spark, str(folder)).collect()}
     expected_sizes = {os.path.basename(r.file_path): r.size_bytes for r in ci.csv_uncompressed_size(lines).collect()}
     assert sizes == expected_sizes
+
+
+def test_exact_sizes_from_files(spark, tmp_path):
+    folder = tmp_path / "sizes"
+    folder.mkdir()
+    crlf = b"h1,h2\r\n1,2\r\n"
+    with gzip.open(folder / "a.csv.gz", "wb") as out:
+        out.write(crlf)
+    (folder / "b.csv").write_bytes("x,y\nno final line feed é".encode("utf-8"))
+    sizes = {os.path.basename(r.file_path): (r.size_bytes, r.size_mib)
+             for r in cl.exact_sizes_from_files(spark, str(folder)).collect()}
+    assert sizes == {"a.csv.gz": (len(crlf), 0.0), "b.csv": (len("x,y\nno final line feed é".encode("utf-8")), 0.0)}
