@@ -60,3 +60,18 @@ def test_parent_and_child_tables_rebuild_the_documents(spark, odd_dir):
             assert authors.get(books[(row.request_id, bibkey)], []) == expected
             rebuilt += 1
     assert rebuilt == len(books)
+
+
+def test_hot_key_is_limited_before_the_shuffle(spark):
+    # Made-up load: one trip copied so often that it holds a third of the rows.
+    hot = [("yellow", BASE, 1, 5.0, BASE + dt.timedelta(days=d % 40), d) for d in range(600)]
+    cold = [("yellow", BASE + dt.timedelta(minutes=i), 2, 5.0, BASE, i) for i in range(1200)]
+    df = spark.createDataFrame(hot + cold, DDL).repartition(8)
+    latest = latest_per_key(df, KEY, "extracted_at")
+    rows = spark_rows(latest)
+    assert len(rows) == 1201
+    hot_rows = [r for r in rows if r[2] == 1]
+    assert len(hot_rows) == 1 and hot_rows[0][4] == BASE + dt.timedelta(days=39)
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.split("Exchange hashpartitioning", 1)[1]
+    assert "WindowGroupLimit" in before_shuffle
