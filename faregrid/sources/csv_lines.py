@@ -64,8 +64,8 @@ def classify(lines: DataFrame, columns: list[tuple[str, str]] = GREEN_CSV_COLUMN
              header: Column | None = None, keep: list[str] | None = None) -> DataFrame:
     """Data lines of ``lines`` (column ``line``) with ``outcome``, ``reason`` and typed columns.
 
-    ``header`` is the header text to skip (default: the declared header).
-    Field positions follow the declared column order.
+    ``header`` is the header text to skip (default: the declared header); each
+    declared column's field is taken at that column's position in the header.
     """
     keep = keep if keep is not None else [c for c in lines.columns if c != "line"]
     header = header if header is not None else F.lit(",".join(n for n, _ in columns))
@@ -74,12 +74,19 @@ def classify(lines: DataFrame, columns: list[tuple[str, str]] = GREEN_CSV_COLUMN
                  .filter((F.trim(F.col("clean_line")) != "") & (F.col("clean_line") != header)))
     fields = F.split(F.col("clean_line"), ",", -1)
     names = [n for n, _ in columns]
-    # Stage the work so each field is split, unquoted and parsed once.
-    staged = data.select(*keep, "clean_line", fields.alias("__fields"))
+    # Stage the work so each field is split, unquoted and parsed once. A field is
+    # found by its column's position in the file's header.
+    staged = data.select(*keep, "clean_line", fields.alias("__fields"),
+                         F.split(header, ",", -1).alias("__header_fields"))
+
+    def field_of(name: str):
+        position = F.array_position(F.col("__header_fields"), name)
+        return F.when(position > 0, F.get(F.col("__fields"), (position - 1).cast("int")))
+
     staged = staged.select(
         *keep, "clean_line", (F.size("__fields") == len(columns)).alias("__count_ok"),
-        *[F.regexp_replace(F.get(F.col("__fields"), i), r'^"(.*)"$', "$1").alias(f"__raw{i}")
-          for i in range(len(columns))])
+        *[F.regexp_replace(field_of(name), r'^"(.*)"$', "$1").alias(f"__raw{i}")
+          for i, name in enumerate(names)])
     staged = staged.select(
         *keep, "clean_line", "__count_ok", *[f"__raw{i}" for i in range(len(columns))],
         *[F.when(F.col(f"__raw{i}") != "", _parse(F.col(f"__raw{i}"), t)).alias(f"__val{i}")

@@ -85,3 +85,15 @@ def test_exact_sizes_from_files(spark, tmp_path):
     sizes = {os.path.basename(r.file_path): (r.size_bytes, r.size_mib)
              for r in cl.exact_sizes_from_files(spark, str(folder)).collect()}
     assert sizes == {"a.csv.gz": (len(crlf), 0.0), "b.csv": (len("x,y\nno final line feed é".encode("utf-8")), 0.0)}
+
+
+def test_fields_follow_each_files_header(spark):
+    names = [n for n, _ in cl.GREEN_CSV_COLUMNS]
+    swapped = names[:]
+    swapped[5], swapped[6] = swapped[6], swapped[5]  # DOLocationID before PULocationID
+    good = '2,2024-01-03 21:58:51,2024-01-03 22:14:12,"N",1,32,194,3,1.39,7.34,0.0,0.5,0.00,0.0,,1.0,8.84,2,1,0.0'
+    lines = spark.createDataFrame([("a", 1, ",".join(names)), ("a", 2, good),
+                                   ("b", 1, ",".join(swapped)), ("b", 2, good)],
+                                  "file_path string, line_number long, line string")
+    rows = {r.file_path: (r.PULocationID, r.DOLocationID) for r in ci.csv_trips(lines).collect()}
+    assert rows == {"a": (32, 194), "b": (194, 32)}
