@@ -21,9 +21,12 @@ def key_batches(keys: DataFrame, key: str = "key", max_keys: int = 50) -> DataFr
     """Batches of distinct ``key`` values: (batch_keys, key_count), keys sorted and comma-joined."""
     if max_keys < 1:
         raise ValueError("max_keys must be at least 1")
-    distinct = keys.select(F.col(key).alias("key")).filter(F.col("key").isNotNull()).distinct()
-    n_keys = distinct.count()
-    buckets = max(1, n_keys // (max_keys * BATCHES_PER_BUCKET))
+    present = keys.select(F.col(key).alias("key")).filter(F.col("key").isNotNull())
+    # Only the bucket count depends on the number of keys, so an estimate will do:
+    # a HyperLogLog sketch is combined per partition and never shuffles the keys.
+    estimate = present.agg(F.approx_count_distinct("key", 0.05)).first()[0] or 0
+    buckets = max(1, estimate // (max_keys * BATCHES_PER_BUCKET))
+    distinct = present.distinct()
     bucketed = distinct.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy("key")) - 1
     numbered = bucketed.withColumn("batch", F.floor(rank / F.lit(max_keys)))
