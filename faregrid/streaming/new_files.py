@@ -16,8 +16,12 @@ from pyspark.sql.types import StructType
 
 
 def ingest_new_files(spark: SparkSession, landing: str, schema: StructType | str, sink: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None, file_format: str = "parquet") -> DataFrame:
-    """Append every not-yet-seen file under ``landing`` to ``sink``; return the sink's rows."""
+                     max_files_per_trigger: int | None = 1000, file_format: str = "parquet") -> DataFrame:
+    """Append every not-yet-seen file under ``landing`` to ``sink``; return the sink's rows.
+
+    A large backlog is taken ``max_files_per_trigger`` files per micro-batch,
+    each committed before the next starts, so a failure repeats one batch.
+    """
     reader = spark.readStream.schema(schema).format(file_format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
