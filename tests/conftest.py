@@ -27,9 +27,8 @@ def spark():
                             extra={"spark.ui.enabled": "false",
                                    "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="faregrid-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="faregrid-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="faregrid-tests-"))
     yield session
 
 
