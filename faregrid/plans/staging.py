@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from faregrid.functions.calendar import in_window
 from faregrid.functions.measures import EXACT_SUM_TYPE, exact_sum_or_zero
 from faregrid.operators.dedup import latest_per_key
-from faregrid.operators.joins import broadcast_if_small
+from faregrid.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, is_small
 from faregrid.sources.tables import (GREEN_DROPOFF, GREEN_PICKUP, YELLOW_DROPOFF,
                                      YELLOW_PICKUP, read_table)
 
@@ -154,12 +154,17 @@ def run_window_reports(staged: DataFrame, windows: DataFrame) -> DataFrame:
     pieces = window_days(windows)
     with_date = staged.withColumn("pickup_date", F.to_date("pickup_datetime"))
     daily = _partial_sums(with_date, ["pickup_date", "taxi_type", "payment_type_name"])
-    # Both joins are on the date. The daily rows and the edge pieces are
-    # derived, so their size is only known at run time: adaptive execution
-    # turns these into broadcast joins when the shuffled side proves small.
+    # Both joins are on the date. Exploding windows into days multiplies rows
+    # in a way Spark's size estimate does not see, so whole-day pieces are
+    # never broadcast on that estimate: they meet the daily rows in a
+    # sort-merge join. Edge pieces number at most two per window, so they are
+    # broadcast once a bounded count proves the window table small; otherwise
+    # the trips are shuffled by date and adaptive execution splits a hot date.
     whole = pieces.filter("whole_day").select("run_id", "pickup_date")
-    from_whole = whole.join(daily, "pickup_date")
+    from_whole = whole.hint("merge").join(daily, "pickup_date")
     partial = pieces.filter(~F.col("whole_day")).select("run_id", "pickup_date", "piece_start", "piece_end")
+    if is_small(windows, BROADCAST_MAX_ROWS // 2):
+        partial = F.broadcast(partial)
     edge_trips = (with_date.join(partial, "pickup_date")
                   .filter((F.col("pickup_datetime") >= F.col("piece_start"))
                           & (F.col("pickup_datetime") < F.col("piece_end"))))
