@@ -25,8 +25,14 @@ from pyspark.sql import functions as F
 
 
 def create_partitioned_table(df: DataFrame, table: str, partition_column: str) -> DataFrame:
-    """Create (or replace) a managed Parquet table partitioned by ``partition_column``."""
-    df.write.mode("overwrite").format("parquet").partitionBy(partition_column).saveAsTable(table)
+    """Create (or replace) a managed Parquet table partitioned by ``partition_column``.
+
+    Rows are rebalanced by the partition column first, so each partition is
+    written by few tasks (few files) while a very large partition is still
+    split across several.
+    """
+    (df.hint("rebalance", partition_column).write.mode("overwrite").format("parquet")
+       .partitionBy(partition_column).saveAsTable(table))
     return df.sparkSession.table(table)
 
 
@@ -48,7 +54,7 @@ def rewrite_partitions(spark: SparkSession, table: str, partition_column: str, t
     in_touched = F.col(partition_column).isin(*touched)
     replacement = new_contents(current.filter(in_touched)).select(*current.columns)
     replacement.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path).select(*current.columns)
+    staged = spark.read.parquet(staging_path).select(*current.columns).hint("rebalance", partition_column)
     specs = ", ".join(f"PARTITION ({partition_column} = {_literal(v)})" for v in touched)
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
     staged.write.insertInto(table)
