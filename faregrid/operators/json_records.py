@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 # Text that is read as a wall-clock time.
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def array_records(df: DataFrame, body: str = "body", keep: Sequence[str] = ()) -> DataFrame:
@@ -47,8 +46,10 @@ def _path(key: str) -> str:
 def field(record: Column, key: str, data_type: str) -> Column:
     """Value of ``key`` in a variant object as ``data_type``; absent or null keys give null."""
     if data_type == "timestamp_ntz":
+        # Text is cast straight to a wall-clock time: no session time zone can
+        # shift it, and an impossible date gives null.
         text = F.try_variant_get(record, _path(key), "string")
-        return F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz")
+        return F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))
     return F.try_variant_get(record, _path(key), data_type)
 
 

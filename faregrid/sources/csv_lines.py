@@ -31,7 +31,6 @@ GREEN_CSV_COLUMNS = [
     ("congestion_surcharge", "double"),
 ]
 GREEN_CSV_HEADER = ",".join(name for name, _ in GREEN_CSV_COLUMNS)
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -46,8 +45,8 @@ def _parse(text: Column, data_type: str) -> Column:
     if data_type == "double":
         return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
     if data_type == "timestamp_ntz":
-        return F.when(text.rlike(_TIME_TEXT),
-                      F.try_to_timestamp(text, F.lit(TIME_FORMAT)).cast("timestamp_ntz"))
+        # Cast straight to a wall-clock time, so no session time zone can shift it.
+        return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
     return text
 
 
@@ -55,8 +54,7 @@ def _parses(text: Column, kind: Column) -> Column:
     """Whether non-empty ``text`` parses as the type named by ``kind``."""
     return (F.when(kind == "bigint", text.rlike(_INTEGER_TEXT) & text.try_cast("bigint").isNotNull())
              .when(kind == "double", text.rlike(_DECIMAL_TEXT) & text.try_cast("double").isNotNull())
-             .when(kind == "timestamp_ntz", text.rlike(_TIME_TEXT)
-                   & F.try_to_timestamp(text, F.lit(TIME_FORMAT)).isNotNull())
+             .when(kind == "timestamp_ntz", text.rlike(_TIME_TEXT) & text.try_cast("timestamp_ntz").isNotNull())
              .otherwise(F.lit(True)))
 
 
