@@ -40,6 +40,9 @@ def _literal(value) -> str:
     return "NULL" if value is None else "'" + str(value).replace("'", "''") + "'"
 
 
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
 def rewrite_partitions(spark: SparkSession, table: str, partition_column: str, touched: Sequence,
                        new_contents: Callable[[DataFrame], DataFrame], staging_path: str) -> DataFrame:
     """Replace the ``touched`` partitions of ``table`` with ``new_contents(current rows of them)``.
@@ -55,9 +58,17 @@ def rewrite_partitions(spark: SparkSession, table: str, partition_column: str, t
     replacement = new_contents(current.filter(in_touched)).select(*current.columns)
     replacement.write.mode("overwrite").parquet(staging_path)
     staged = spark.read.parquet(staging_path).select(*current.columns).hint("rebalance", partition_column)
-    specs = ", ".join(f"PARTITION ({partition_column} = {_literal(v)})" for v in touched)
-    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
-    staged.write.insertInto(table)
+    # Partitions with new rows are replaced by one write, so a failure leaves the old ones; only then do emptied ones go.
+    mode = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, "dynamic")
+    try:
+        staged.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(OVERWRITE_MODE, mode)
+    filled = {str(row[0]) for row in staged.select(partition_column).distinct().collect()}
+    emptied = ", ".join(f"PARTITION ({partition_column} = {_literal(v)})" for v in touched if str(v) not in filled)
+    if emptied:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {emptied}")
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
