@@ -84,16 +84,15 @@ def repartition_write(df: DataFrame, path: str, files: int = 4) -> DataFrame:
 def file_layout_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Data-file count, total and mean size, and row count of a Parquet folder.
 
-    File names and sizes come from the scan's metadata columns; marker and
-    hidden files are not data files and never appear.
+    Files are listed, so those without rows count too; marker and hidden
+    files are not data files and never appear.
     """
-    files = (spark.read.parquet(folder)
-             .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"))
-             .groupBy("path").agg(F.first("size").alias("size"), F.count(F.lit(1)).alias("rows")))
-    return files.agg(F.count(F.lit(1)).cast("bigint").alias("file_count"),
-                     F.sum("size").cast("bigint").alias("total_bytes"),
-                     (F.sum("size") / F.count(F.lit(1))).cast("double").alias("avg_file_bytes"),
-                     F.sum("rows").cast("bigint").alias("row_count"))
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+              .option("pathGlobFilter", "*.parquet").load(folder).select("length"))
+    return listed.agg(F.count(F.lit(1)).cast("bigint").alias("file_count"),
+                      F.sum("length").cast("bigint").alias("total_bytes"),
+                      F.avg("length").alias("avg_file_bytes"),
+                      F.lit(spark.read.parquet(folder).count()).cast("bigint").alias("row_count"))
 
 
 SUPPORTED_SUFFIXES = (".parquet", ".csv")

@@ -162,7 +162,7 @@ def sizes_from_lines(lines: DataFrame) -> DataFrame:
     """Per file: bytes of its lines each followed by a line feed, and that size in MiB (2 places, half up)."""
     sizes = lines.groupBy("file_path").agg(
         F.sum(F.octet_length("line") + 1).cast("bigint").alias("size_bytes"))
-    mib = F.round(F.col("size_bytes").cast("decimal(38,0)") / F.lit(1048576), 2).cast("double")
+    mib = F.round(F.col("size_bytes").cast("decimal(20,0)") / F.lit(1048576), 2).cast("double")
     return sizes.select("file_path", "size_bytes", mib.alias("size_mib"))
 
 
@@ -207,5 +207,5 @@ def exact_sizes_from_files(spark: SparkSession, folder: str, pattern: str = "*.c
             yield pd.DataFrame({"file_path": pdf["path"], "size_bytes": sizes})
 
     sizes = listing.mapInPandas(count, "file_path string, size_bytes long")
-    mib = F.round(F.col("size_bytes").cast("decimal(38,0)") / F.lit(1048576), 2).cast("double")
+    mib = F.round(F.col("size_bytes").cast("decimal(20,0)") / F.lit(1048576), 2).cast("double")
     return sizes.select("file_path", "size_bytes", mib.alias("size_mib"))
