@@ -38,7 +38,7 @@ UNSETTLED = re.compile(f"[^{chr(SETTLED[0])}-{chr(SETTLED[-1])}]")
 # Texts that share one trie: enough for shared words to pay off, few enough to hold their words.
 TEXTS_PER_TRIE = 2000
 # Encoded words that a process keeps for later tries before it starts afresh.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -199,7 +199,7 @@ def decode_ids(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                texts = [vocabulary(content.value).decode(ids.values.tolist()) for ids in part.column(1)]
+                texts = [vocabulary(content.value).decode(ids.values.to_numpy().tolist()) for ids in part.column(1)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  ["doc_id", "ids", "text"])
 
