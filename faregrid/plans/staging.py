@@ -62,10 +62,14 @@ def clean_trips(raw_trips: DataFrame, start, end, all_taxi_types: bool = False)
     if all_taxi_types:
         pickup = F.coalesce(F.col(YELLOW_PICKUP), F.col(GREEN_PICKUP))
         dropoff = F.coalesce(F.col(YELLOW_DROPOFF), F.col(GREEN_DROPOFF))
+        # Written on the raw columns, so that the range reaches the Parquet scan.
+        wanted = in_window(YELLOW_PICKUP, start, end) | (F.col(YELLOW_PICKUP).isNull()
+                                                         & in_window(GREEN_PICKUP, start, end))
     else:
         pickup, dropoff = F.col(YELLOW_PICKUP), F.col(YELLOW_DROPOFF)
+        wanted = in_window(pickup, start, end)
     kept = raw_trips.filter(
-        in_window(pickup, start, end) & dropoff.isNotNull()
+        wanted & dropoff.isNotNull()
         & F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull()
         & (F.col("fare_amount") >= 0))
     return kept.select(

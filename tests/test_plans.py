@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faregrid.plans import books, csv_ingest, rides, staging, trip_analytics
+from faregrid.plans.staging import clean_trips
 from faregrid.sources.tables import read_table
 from tests.compare import assert_same_rows, spark_rows
 
@@ -77,3 +78,10 @@ def test_results_do_not_depend_on_partitioning(spark, tables):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert_same_rows(again, base, rel=0.0)
+
+
+def test_window_over_both_pickup_columns_reaches_the_scan(spark, sf_small):
+    kept = clean_trips(read_table(spark, sf_small, "raw_trips"), "2024-03-01", "2024-03-02", all_taxi_types=True)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "GreaterThanOrEqual(tpep_pickup_datetime" in pushed and "GreaterThanOrEqual(lpep_pickup_datetime" in pushed
