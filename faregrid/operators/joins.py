@@ -8,7 +8,9 @@ still works when a "small" table turns out not to be.
 The check is meant for lookups read from storage. A side computed by the job
 itself (an aggregate, a filtered join) would be computed once more just to be
 counted; such joins are left to adaptive execution, which measures the
-shuffled side at run time and switches to a broadcast join when it is small.
+shuffled side at run time and switches to a broadcast join when it is small. Where the other side holds
+large texts that must not be shuffled meanwhile, ``settle_if_small`` computes
+the side once, keeps it if it is short, and broadcasts that copy.
 """
 
 from __future__ import annotations
@@ -29,6 +31,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 
+def settle_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df``, computed now and broadcast if it has at most ``max_rows`` rows; meant for a few narrow columns."""
+    rows = df.limit(max_rows + 1).collect()
+    return df if len(rows) > max_rows else F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+
+
 def join_dimension(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                    how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Equi-join facts to a lookup; inner drops null and unmatched keys, left keeps them."""

@@ -50,6 +50,10 @@ def field(record: Column, key: str, data_type: str) -> Column:
         # shift it, and an impossible date gives null.
         text = F.try_variant_get(record, _path(key), "string")
         return F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))
+    if data_type == "bigint":
+        # A number with a fraction does not fit.
+        whole = F.try_variant_get(record, _path(key), "bigint")
+        return F.when(whole == F.try_variant_get(record, _path(key), "double"), whole)
     return F.try_variant_get(record, _path(key), data_type)
 
 
