@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
-def array_records(df: DataFrame, body: str = "body", keep: Sequence[str] = ()) -> DataFrame:
-    """One row per element of a JSON-array body: ``keep`` columns, ``position`` (0-based), ``record``."""
+def array_records(df: DataFrame, body: str = "body", keep: Sequence[str] = (), path: Sequence[str] = ()) -> DataFrame:
+    """One row per element of a JSON array: ``keep`` columns, ``position`` (0-based), ``record``.
+
+    ``path`` names the keys that lead to the array; without it, the body is the array.
+    """
     parsed = df.select(*keep, F.parse_json(F.col(body)).alias("__doc"))
-    items = F.try_variant_get(F.col("__doc"), "$", "array<variant>")
+    items = F.try_variant_get(F.col("__doc"), _path(path), "array<variant>")
     return parsed.select(*keep, F.posexplode(items).alias("position", "record"))
 
 
@@ -38,13 +41,14 @@ def object_records(df: DataFrame, body: str = "body", keep: Sequence[str] = (),
     return parsed.select(*keep, F.explode(entries).alias(key_name, "record"))
 
 
-def _path(key: str) -> str:
-    escaped = key.replace("\\", "\\\\").replace("'", "\\'")
-    return f"$['{escaped}']"
+def _path(key: str | Sequence[str]) -> str:
+    keys = [key] if isinstance(key, str) else key
+    escaped = [part.replace("\\", "\\\\").replace("'", "\\'") for part in keys]
+    return "$" + "".join(f"['{part}']" for part in escaped)
 
 
-def field(record: Column, key: str, data_type: str) -> Column:
-    """Value of ``key`` in a variant object as ``data_type``; absent or null keys give null."""
+def field(record: Column, key: str | Sequence[str], data_type: str) -> Column:
+    """Value of ``key`` (or of nested keys) in a variant object as ``data_type``; absent or null keys give null."""
     if data_type == "timestamp_ntz":
         # Text is cast straight to a wall-clock time: no session time zone can
         # shift it, and an impossible date gives null.

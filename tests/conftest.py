@@ -11,7 +11,7 @@ import pytest
 from faregrid.session import build_session
 
 TABLES = ["raw_trips", "taxi_zones", "payment_types", "file_catalog", "run_windows",
-          "ride_pages", "book_responses", "trip_csv_lines"]
+          "ride_pages", "book_responses", "trip_csv_lines", "dispatch_pages"]
 
 
 def data_root() -> str:
