@@ -13,11 +13,9 @@ is joined after deduplication, broadcast behind a size check. The report is a
 partial-then-final hash aggregate whose output is one row per day, type and
 payment name.
 
-``run_window_reports`` answers many requested windows at once without
-copying trips per window: staged trips are reduced once to daily rows, whole
-days of each window join those rows by date, and only the partial days at a
-window's edges join trip-level rows (again by date) and filter on the exact
-bounds.
+``run_window_reports`` answers many requested windows at once without pairing
+trips with windows: each day is cut at the window edges inside it, trips are
+summed once per slice, and only these sums are joined to the windows.
 """
 
 from __future__ import annotations
@@ -28,7 +26,7 @@ from pyspark.sql import functions as F
 from faregrid.functions.calendar import in_window
 from faregrid.functions.measures import EXACT_SUM_TYPE, exact_sum_or_zero
 from faregrid.operators.dedup import latest_per_key
-from faregrid.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, is_small
+from faregrid.operators.joins import broadcast_if_small, settle_if_small
 from faregrid.sources.tables import (GREEN_DROPOFF, GREEN_PICKUP, YELLOW_DROPOFF,
                                      YELLOW_PICKUP, read_table)
 
@@ -148,6 +146,32 @@ def window_days(windows: DataFrame) -> DataFrame:
                        ((piece_start == day_start) & (piece_end == day_end)).alias("whole_day"))
 
 
+def day_edges(pieces: DataFrame) -> DataFrame:
+    """(pickup_date, edges): the distinct times at which windows start or end inside each touched day."""
+    return pieces.groupBy("pickup_date").agg(
+        F.collect_set("piece_start").alias("__starts"), F.collect_set("piece_end").alias("__ends")).select(
+        "pickup_date", F.array_union("__starts", "__ends").alias("edges"))
+
+
+def with_slices(staged: DataFrame, edges: DataFrame) -> DataFrame:
+    """Staged trips of the touched days with ``slice_start``, the last edge at or before their pickup.
+
+    Every trip lies in one slice. One row per calendar day is joined, so the
+    lookup is short whatever the number of windows. Trips before a day's
+    first edge are in no window and are left out.
+    """
+    dated = staged.withColumn("pickup_date", F.to_date("pickup_datetime")).join(settle_if_small(edges), "pickup_date")
+    before = F.filter("edges", lambda edge: edge <= F.col("pickup_datetime"))
+    return dated.withColumn("slice_start", F.array_max(before)).drop("edges").filter(F.col("slice_start").isNotNull())
+
+
+def slices_of_pieces(pieces: DataFrame, edges: DataFrame) -> DataFrame:
+    """The slices each window piece consists of: its columns and ``slice_start``."""
+    cut = pieces.join(edges, "pickup_date").withColumn("slice_start", F.explode("edges"))
+    return cut.filter((F.col("slice_start") >= F.col("piece_start")) & (F.col("slice_start") < F.col("piece_end"))) \
+        .drop("edges")
+
+
 def run_window_reports(staged: DataFrame, windows: DataFrame) -> DataFrame:
     """The daily report of every run window, tagged with ``run_id``.
 
@@ -156,29 +180,17 @@ def run_window_reports(staged: DataFrame, windows: DataFrame) -> DataFrame:
     because all copies of a trip share its pickup time.
     """
     pieces = window_days(windows)
-    with_date = staged.withColumn("pickup_date", F.to_date("pickup_datetime"))
-    daily = _partial_sums(with_date, ["pickup_date", "taxi_type", "payment_type_name"])
-    # Both joins are on the date. Exploding windows into days multiplies rows
-    # in a way Spark's size estimate does not see, so whole-day pieces are
-    # never broadcast on that estimate: they meet the daily rows in a
-    # sort-merge join. Edge pieces number at most two per window, so they are
-    # broadcast once a bounded count proves the window table small; otherwise
-    # the trips are shuffled by date and adaptive execution splits a hot date.
-    whole = pieces.filter("whole_day").select("run_id", "pickup_date")
-    from_whole = whole.hint("merge").join(daily, "pickup_date")
-    partial = pieces.filter(~F.col("whole_day")).select("run_id", "pickup_date", "piece_start", "piece_end")
-    if is_small(windows, BROADCAST_MAX_ROWS // 2):
-        partial = F.broadcast(partial)
-    edge_trips = (with_date.join(partial, "pickup_date")
-                  .filter((F.col("pickup_datetime") >= F.col("piece_start"))
-                          & (F.col("pickup_datetime") < F.col("piece_end"))))
-    from_edges = _partial_sums(edge_trips, ["run_id", "pickup_date", "taxi_type", "payment_type_name"])
-    combined = from_whole.unionByName(from_edges)
-    return (combined.groupBy("run_id", "pickup_date", "taxi_type", "payment_type_name")
-                    .agg(F.sum("trip_count").alias("trip_count"),
-                         F.coalesce(F.sum("s_fare").cast("double"), F.lit(0.0)).alias("total_fare_amount"),
-                         F.coalesce(F.sum("s_total").cast("double"), F.lit(0.0)).alias("total_amount"),
-                         F.coalesce(F.sum("s_distance").cast("double"), F.lit(0.0)).alias("total_trip_distance")))
+    edges = day_edges(pieces)
+    sums = _partial_sums(with_slices(staged, edges), ["pickup_date", "slice_start", "taxi_type", "payment_type_name"])
+    # Exploding windows into days multiplies rows in a way Spark's size
+    # estimate does not see, so they meet the sums in a sort-merge join.
+    slices = slices_of_pieces(pieces, edges).select("run_id", "pickup_date", "slice_start")
+    return (slices.hint("merge").join(sums, ["pickup_date", "slice_start"])
+                  .groupBy("run_id", "pickup_date", "taxi_type", "payment_type_name")
+                  .agg(F.sum("trip_count").alias("trip_count"),
+                       F.coalesce(F.sum("s_fare").cast("double"), F.lit(0.0)).alias("total_fare_amount"),
+                       F.coalesce(F.sum("s_total").cast("double"), F.lit(0.0)).alias("total_amount"),
+                       F.coalesce(F.sum("s_distance").cast("double"), F.lit(0.0)).alias("total_trip_distance")))
 
 
 def dedup_latest_extraction(raw_trips: DataFrame) -> DataFrame:

@@ -115,3 +115,20 @@ def test_window_days_pieces(spark):
     ], "run_id long, start_datetime timestamp_ntz, end_datetime timestamp_ntz")
     rows = sorted((r.run_id, r.pickup_date.day, r.whole_day) for r in st.window_days(windows).collect())
     assert rows == [(1, 1, True), (1, 2, True), (2, 1, False), (2, 2, False), (4, 7, False)]
+
+
+def test_overlapping_part_day_windows(spark):
+    # Made-up trips every half hour of one day, and many windows that start and end inside it.
+    day = dt.datetime(2024, 5, 1)
+    staged = spark.createDataFrame(
+        [(day + dt.timedelta(minutes=30 * i), "yellow", "card", 1.0, 2.0, 3.0) for i in range(48)],
+        "pickup_datetime timestamp_ntz, taxi_type string, payment_type_name string, fare_amount double, "
+        "total_amount double, trip_distance double")
+    spans = [(a, b) for a in range(0, 24, 3) for b in range(a, 30, 5)]
+    windows = spark.createDataFrame(
+        [(i, day + dt.timedelta(hours=a), day + dt.timedelta(hours=b)) for i, (a, b) in enumerate(spans)],
+        "run_id long, start_datetime timestamp_ntz, end_datetime timestamp_ntz")
+    report = st.run_window_reports(staged, windows)
+    expected = {i: 2 * (min(b, 24) - a) for i, (a, b) in enumerate(spans) if b > a}
+    assert {r.run_id: r.trip_count for r in report.collect()} == expected
+    assert "NestedLoop" not in report._jdf.queryExecution().executedPlan().toString()
