@@ -118,13 +118,26 @@ def trips_report(staged: DataFrame, start=None, end=None) -> DataFrame:
                        exact_sum_or_zero("trip_distance").alias("total_trip_distance")))
 
 
+# Report column of each summed staging column.
+MEASURES = {"fare_amount": "total_fare_amount", "total_amount": "total_amount", "trip_distance": "total_trip_distance"}
+
+
 def _partial_sums(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Count and decimal sums per key, kept exact for a later combine."""
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.sum(F.col("fare_amount").try_cast(EXACT_SUM_TYPE)).alias("s_fare"),
-        F.sum(F.col("total_amount").try_cast(EXACT_SUM_TYPE)).alias("s_total"),
-        F.sum(F.col("trip_distance").try_cast(EXACT_SUM_TYPE)).alias("s_distance"))
+    """Count and sums per key for a later combine: exact decimals, and doubles where a value has no such decimal."""
+    sums = []
+    for column in MEASURES:
+        exact = F.col(column).try_cast(EXACT_SUM_TYPE)
+        sums += [F.sum(exact).alias(f"exact_{column}"), F.sum(column).alias(f"double_{column}"),
+                 (F.count(exact) == F.count(column)).alias(f"is_exact_{column}")]
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("trip_count"), *sums)
+
+
+def _combined_sums() -> list:
+    """Report measures from rows of ``_partial_sums``."""
+    return [F.sum("trip_count").alias("trip_count")] + [
+        F.coalesce(F.when(F.min(f"is_exact_{column}"), F.sum(f"exact_{column}").cast("double"))
+                    .otherwise(F.sum(f"double_{column}")), F.lit(0.0)).alias(total)
+        for column, total in MEASURES.items()]
 
 
 def window_days(windows: DataFrame) -> DataFrame:
@@ -154,15 +167,16 @@ def day_edges(pieces: DataFrame) -> DataFrame:
 
 
 def with_slices(staged: DataFrame, edges: DataFrame) -> DataFrame:
-    """Staged trips of the touched days with ``slice_start``, the last edge at or before their pickup.
+    """Staged trips with ``pickup_date`` and ``slice_start``, the last edge of their day at or before the pickup.
 
-    Every trip lies in one slice. One row per calendar day is joined, so the
-    lookup is short whatever the number of windows. Trips before a day's
-    first edge are in no window and are left out.
+    Every trip lies in one slice; ``slice_start`` is null for trips before the
+    first edge of their day, which are in no window. One row per calendar day
+    is joined, so the lookup is short whatever the number of windows.
     """
-    dated = staged.withColumn("pickup_date", F.to_date("pickup_datetime")).join(settle_if_small(edges), "pickup_date")
+    dated = staged.withColumn("pickup_date", F.to_date("pickup_datetime")) \
+        .join(settle_if_small(edges), "pickup_date", "left")
     before = F.filter("edges", lambda edge: edge <= F.col("pickup_datetime"))
-    return dated.withColumn("slice_start", F.array_max(before)).drop("edges").filter(F.col("slice_start").isNotNull())
+    return dated.withColumn("slice_start", F.array_max(before)).drop("edges")
 
 
 def slices_of_pieces(pieces: DataFrame, edges: DataFrame) -> DataFrame:
@@ -187,10 +201,7 @@ def run_window_reports(staged: DataFrame, windows: DataFrame) -> DataFrame:
     slices = slices_of_pieces(pieces, edges).select("run_id", "pickup_date", "slice_start")
     return (slices.hint("merge").join(sums, ["pickup_date", "slice_start"])
                   .groupBy("run_id", "pickup_date", "taxi_type", "payment_type_name")
-                  .agg(F.sum("trip_count").alias("trip_count"),
-                       F.coalesce(F.sum("s_fare").cast("double"), F.lit(0.0)).alias("total_fare_amount"),
-                       F.coalesce(F.sum("s_total").cast("double"), F.lit(0.0)).alias("total_amount"),
-                       F.coalesce(F.sum("s_distance").cast("double"), F.lit(0.0)).alias("total_trip_distance")))
+                  .agg(*_combined_sums()))
 
 
 def dedup_latest_extraction(raw_trips: DataFrame) -> DataFrame:
@@ -202,8 +213,8 @@ def dedup_latest_extraction(raw_trips: DataFrame) -> DataFrame:
 
 # The same questions in plain SQL -------------------------------------------------
 
-def staging_sql(start: str, end: str, all_taxi_types: bool = False) -> str:
-    """Staging as plain SQL over ``raw_trips`` and ``payment_types``."""
+def staging_sql(start: str, end: str, all_taxi_types: bool = False, raw: str = "raw_trips") -> str:
+    """Staging as plain SQL over a raw table and ``payment_types``."""
     if all_taxi_types:
         pickup = "coalesce(tpep_pickup_datetime, lpep_pickup_datetime)"
         dropoff = "coalesce(tpep_dropoff_datetime, lpep_dropoff_datetime)"
@@ -215,7 +226,7 @@ WITH cleaned AS (
          CAST(PULocationID AS INTEGER) AS pickup_location_id, CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
          taxi_type, CAST(payment_type AS INTEGER) AS payment_type_id, CAST(passenger_count AS INTEGER) AS passenger_count,
          trip_distance, fare_amount, total_amount, extracted_at
-  FROM raw_trips
+  FROM {raw}
   WHERE {pickup} >= TIMESTAMP '{start}' AND {pickup} < TIMESTAMP '{end}'
     AND {dropoff} IS NOT NULL AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND fare_amount >= 0
 ), ranked AS (
@@ -264,10 +275,10 @@ SELECT * FROM batch
 """
 
 
-def report_sql(start: str, end: str, all_taxi_types: bool = False) -> str:
+def report_sql(start: str, end: str, all_taxi_types: bool = False, raw: str = "raw_trips") -> str:
     """The daily report as plain SQL over the staging query."""
     return f"""
-WITH staged AS ({staging_sql(start, end, all_taxi_types)})
+WITH staged AS ({staging_sql(start, end, all_taxi_types, raw)})
 SELECT CAST(pickup_datetime AS DATE) AS pickup_date, taxi_type, payment_type_name, count(*) AS trip_count,
        coalesce(CAST(sum(CAST(fare_amount AS DECIMAL(38,10))) AS DOUBLE), 0) AS total_fare_amount,
        coalesce(CAST(sum(CAST(total_amount AS DECIMAL(38,10))) AS DOUBLE), 0) AS total_amount,
