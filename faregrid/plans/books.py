@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.operators.batching import key_batches
+from faregrid.operators.incremental import reset_cursor
 from faregrid.operators.json_records import object_records
 from faregrid.operators.materialize import ensure_database
 from faregrid.operators.nesting import child_table, root_table
@@ -36,7 +37,6 @@ BOOK_LISTS = {
     "subjects": [("name", "string"), ("url", "string")],
 }
 ROOT_TABLE = "books"
-STATE_TABLE = "_load_state"
 
 
 def book_records(book_responses: DataFrame) -> DataFrame:
@@ -94,25 +94,24 @@ def write_book_tables(spark: SparkSession, book_responses: DataFrame, database:
     return spark.table(f"`{database}`.`{ROOT_TABLE}`")
 
 
-def full_refresh(spark: SparkSession, book_responses: DataFrame, database: str, location: str) -> DataFrame:
+def full_refresh(spark: SparkSession, book_responses: DataFrame, database: str, location: str,
+                 state_path: str) -> DataFrame:
     """Discard the source's tables and load state, then load everything again.
 
     Tables are managed tables of ``database`` (stored under ``location``):
     produced tables are overwritten, child tables this load no longer
-    produces are dropped with their data, and the load-state table is reset.
-    Returns the root table.
+    produces are dropped with their data, and the cursor that incremental loads
+    keep under ``state_path`` is reset. Returns the root table.
     """
     ensure_database(spark, database, location)
     tables = produced_tables(book_responses)
     existing = {t.name for t in spark.catalog.listTables(database)}
     for name in sorted(existing):
-        stale_child = name.startswith(f"{ROOT_TABLE}__") and name not in tables
-        if stale_child or name == STATE_TABLE:
+        if name.startswith(f"{ROOT_TABLE}__") and name not in tables:
             spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
     for name, df in tables.items():
         df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
-    spark.createDataFrame([], "resource string, cursor string").write.mode("overwrite") \
-        .format("parquet").saveAsTable(f"`{database}`.`{STATE_TABLE}`")
+    reset_cursor(spark, state_path, ROOT_TABLE)
     return spark.table(f"`{database}`.`{ROOT_TABLE}`")
 
 
@@ -185,8 +184,3 @@ def run_top_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_book_request_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return book_request_batches(_responses(spark, tables_dir))
-
-
-def run_book_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    database, folder = _run_database(spark, "books-refresh")
-    return full_refresh(spark, _responses(spark, tables_dir), database, folder)

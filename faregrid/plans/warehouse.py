@@ -24,6 +24,7 @@ from faregrid.functions.calendar import as_datetime, between_days
 from faregrid.functions.names import name_mapping
 from faregrid.operators.materialize import ensure_database, save_table
 from faregrid.session import new_run_dir
+from faregrid.sources.csv_lines import parse_text
 from faregrid.sources.tables import YELLOW_COLUMNS, YELLOW_COLUMNS_DDL, YELLOW_DROPOFF, read_table, trips_of_type
 
 BUCKETS = 4
@@ -98,14 +99,32 @@ def file_layout_stats(spark: SparkSession, folder: str) -> DataFrame:
 SUPPORTED_SUFFIXES = (".parquet", ".csv")
 
 
+def read_typed_csv(spark: SparkSession, path: str, min_fit: float = 0.9) -> DataFrame:
+    """A CSV with a header, each column typed by its values; values that do not fit become null.
+
+    A column is a number or time column if at least ``min_fit`` of its
+    non-empty values are, so a stray ``N/A`` does not turn it into text.
+    """
+    text = spark.read.option("header", "true").csv(path)
+    columns = [F.col("`" + name.replace("`", "``") + "`") for name in text.columns]
+    kinds = ["bigint", "double", "timestamp_ntz"]
+    counts = iter(text.agg(*[F.count(value) for column in columns
+                             for value in (column, *[parse_text(column, kind) for kind in kinds])]).first())
+    typed = []
+    for name, column, filled, whole, numbers, times in zip(text.columns, columns, counts, counts, counts, counts):
+        fits = {"bigint": whole if whole == numbers else 0, "double": numbers, "timestamp_ntz": times}
+        kind = next((kind for kind in kinds if filled and fits[kind] >= min_fit * filled), "string")
+        typed.append(parse_text(column, kind).alias(name))
+    return text.select(*typed)
+
+
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Parquet with its own schema, or CSV with its header and inferred types; other suffixes fail."""
     lowered = path.lower().rstrip("/")
     if lowered.endswith(".parquet"):
         return spark.read.parquet(path)
     if lowered.endswith(".csv"):
-        return spark.read.option("header", "true").option("inferSchema", "true").option("mode", "PERMISSIVE") \
-            .csv(path)
+        return read_typed_csv(spark, path)
     raise ValueError(f"unsupported file type: {path} (expected one of {', '.join(SUPPORTED_SUFFIXES)})")
 
 
@@ -221,12 +240,12 @@ def table_lifecycle(spark: SparkSession, df: DataFrame, folder: str, database: s
     steps.append(("create_table", f"{database}.trips", spark.catalog.tableExists("trips", database)))
     rows_before = spark.table(f"{database}.trips").count()
     spark.sql("DROP TABLE trips")
-    steps.append(("drop_table", f"{database}.trips", spark.catalog.tableExists("trips", database)))
+    steps.append(("drop_table", f"{database}.trips", not spark.catalog.tableExists("trips", database)))
     files_left = spark.read.parquet(location).count()
     steps.append(("files_remain", location, files_left == rows_before))
     spark.catalog.setCurrentDatabase(previous)
     spark.sql(f"DROP DATABASE {database} CASCADE")
-    steps.append(("drop_database", database, spark.catalog.databaseExists(database)))
+    steps.append(("drop_database", database, not spark.catalog.databaseExists(database)))
     return spark.createDataFrame(steps, "step string, object string, holds boolean")
 
 

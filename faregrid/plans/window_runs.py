@@ -15,11 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faregrid.functions.calendar import as_datetime
 from faregrid.operators.joins import settle_if_small
 from faregrid.operators.materialize import ensure_database
 from faregrid.operators.partitions import (create_partitioned_table, materialize, partition_values,
                                            rewrite_partitions, table_partitions)
-from faregrid.plans.elt import INGEST_WINDOW_FILES_SQL, plan_window_files
+from faregrid.operators.quality import require_passed
+from faregrid.plans.checks import report_contract, staging_duplicate_keys
+from faregrid.plans.elt import INGEST_WINDOW_FILES_SQL, load_ingestion, plan_window_files
 from faregrid.plans.staging import (REPORT_KEY, STAGING_COLUMNS, day_edges, slices_of_pieces, staging_sql,
                                     staging_trips, trips_report, window_days, with_slices)
 from faregrid.session import new_run_dir
@@ -66,6 +69,23 @@ def apply_runs(spark: SparkSession, raw_trips: DataFrame, payment_types: DataFra
         .select(*REPORT_COLUMNS)
 
 
+def incremental_layered_run(spark: SparkSession, workspace: str, prefix: str, payment_source: DataFrame,
+                            files_dir: str, catalog: DataFrame, start, end, **load) -> DataFrame:
+    """Run every layer for ``[start, end)`` and keep what earlier runs left outside it; returns the whole report.
+
+    Arguments are those of ``elt.load_ingestion``. Staging and report tables
+    must come from incremental runs or not exist yet.
+    """
+    tables = load_ingestion(spark, workspace, prefix, payment_source, files_dir, catalog, start, end, **load)
+    run = spark.createDataFrame([(1, as_datetime(start), as_datetime(end))],
+                                "run_id long, start_datetime timestamp_ntz, end_datetime timestamp_ntz")
+    report = apply_runs(spark, spark.table(tables["raw"]), spark.table(tables["seed"]), run, tables["staging"],
+                        tables["report"], new_run_dir(spark, "incremental-run"))
+    require_passed(staging_duplicate_keys(spark.table(tables["staging"]).select(*STAGING_COLUMNS)), "staging checks")
+    require_passed(report_contract(spark, report), "report checks")
+    return report
+
+
 def failed_runs(windows: DataFrame, catalog: DataFrame) -> DataFrame:
     """(run_id) of the runs that plan a file which cannot be fetched; such a run changes nothing."""
     return plan_window_files(windows, catalog).filter(F.col("action") == "fail").select("run_id").distinct()

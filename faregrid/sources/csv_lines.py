@@ -38,7 +38,7 @@ REJECT_FIELD_COUNT = "field_count"
 REJECT_BAD_VALUE = "bad_value"
 
 
-def _parse(text: Column, data_type: str) -> Column:
+def parse_text(text: Column, data_type: str) -> Column:
     """Typed value of non-empty text, or null when it does not parse."""
     if data_type == "bigint":
         return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
@@ -87,7 +87,7 @@ def classify(lines: DataFrame, columns: list[tuple[str, str]] = GREEN_CSV_COLUMN
           for i, name in enumerate(names)])
     staged = staged.select(
         *keep, "clean_line", "__count_ok", *[f"__raw{i}" for i in range(len(columns))],
-        *[F.when(F.col(f"__raw{i}") != "", _parse(F.col(f"__raw{i}"), t)).alias(f"__val{i}")
+        *[F.when(F.col(f"__raw{i}") != "", parse_text(F.col(f"__raw{i}"), t)).alias(f"__val{i}")
           for i, (_, t) in enumerate(columns)])
     # One compact expression decides validity; filters on the outcome are
     # pushed below this projection, and a per-column expansion would be
@@ -152,10 +152,16 @@ def read_csv_text(spark: SparkSession, folder: str, columns: list[tuple[str, str
 
     Gzip files cannot be split, so each file is one task and many files give
     the parallelism. Lines are split on line feed only, so a carriage return
-    stays in the line and is removed by the classifier.
+    stays in the line and is removed by the classifier. A file's header is the
+    line that holds the declared names, in whatever order.
     """
     lines = text_lines(spark, folder, pattern)
-    return valid_rows(classify(lines, columns, keep=["file_path"]), columns, keep=("file_path",))
+    text = F.regexp_replace("line", "\r$", "")
+    names = F.array(*[F.lit(name) for name in sorted(name for name, _ in columns)])
+    headers = lines.filter(F.array_sort(F.split(text, ",")) == names).groupBy("file_path").agg(F.min(text).alias("__header"))
+    with_header = lines.join(headers, "file_path", "left")
+    header = F.coalesce("__header", F.lit(",".join(name for name, _ in columns)))
+    return valid_rows(classify(with_header, columns, header, keep=["file_path"]), columns, keep=("file_path",))
 
 
 def sizes_from_lines(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from faregrid.operators.incremental import store_cursor, stored_cursor
 from faregrid.plans import books as bk
 from faregrid.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, spark_rows
@@ -71,11 +72,11 @@ def test_full_refresh_drops_stale_tables_and_state(spark, sf_small, tmp_path):
     responses = read_table(spark, sf_small, "book_responses")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     spark.createDataFrame([(1, "old")], "x int, y string").write.saveAsTable(f"{database}.books__old_list")
-    spark.createDataFrame([("books", "2020")], "resource string, cursor string").write \
-        .saveAsTable(f"{database}._load_state")
+    state = str(tmp_path / "state")
+    store_cursor(spark, state, "books", "2020")
     spark.createDataFrame([(1, "old")], "x int, y string").write.saveAsTable(f"{database}.books")
-    root = bk.full_refresh(spark, responses, database, location)
+    root = bk.full_refresh(spark, responses, database, location, state)
     names = {t.name for t in spark.catalog.listTables(database)}
-    assert names == {"books", "books__authors", "books__publishers", "books__subjects", "_load_state"}
-    assert spark.table(f"{database}._load_state").count() == 0
+    assert names == {"books", "books__authors", "books__publishers", "books__subjects"}
+    assert stored_cursor(spark, state, "books") is None
     assert_same_rows(spark_rows(root), spark_rows(bk.book_lookup_load(responses)))

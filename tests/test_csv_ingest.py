@@ -97,3 +97,14 @@ def test_fields_follow_each_files_header(spark):
                                   "file_path string, line_number long, line string")
     rows = {r.file_path: (r.PULocationID, r.DOLocationID) for r in ci.csv_trips(lines).collect()}
     assert rows == {"a": (32, 194), "b": (194, 32)}
+
+
+def test_columns_follow_each_files_own_header(spark, tmp_path):
+    # Two made-up files with the same trip, one with its first and last columns swapped.
+    names = [name for name, _ in cl.GREEN_CSV_COLUMNS]
+    values = ["2", "2024-01-01 00:00:00", "2024-01-01 00:10:00", "N", *["1"] * 15, "2.75"]
+    for label, order in (("a", range(20)), ("b", [19, *range(1, 19), 0])):
+        with gzip.open(tmp_path / f"{label}.csv.gz", "wt") as out:
+            out.write(",".join(names[i] for i in order) + "\n" + ",".join(values[i] for i in order) + "\n")
+    rows = cl.read_csv_text(spark, str(tmp_path)).select("VendorID", "congestion_surcharge").collect()
+    assert rows == [(2, 2.75), (2, 2.75)]

@@ -121,4 +121,13 @@ def test_renamed_view(spark, sf_small, tmp_path):
 def test_lifecycle(spark, sf_small):
     steps = {r.step: r.holds for r in wh.run_table_lifecycle(spark, sf_small).collect()}
     assert steps == {"create_database": True, "use_database": True, "create_table": True,
-                     "drop_table": False, "files_remain": True, "drop_database": False}
+                     "drop_table": True, "files_remain": True, "drop_database": True}
+
+
+def test_a_bad_csv_field_is_null_and_its_column_stays_typed(spark, tmp_path):
+    # Made-up trips, one with an unreadable fare.
+    rows = "".join(f"{i},{i}.5,2024-01-01 00:00:00,z{i}\n" for i in range(19))
+    (tmp_path / "t.csv").write_text("id,fare,at,zone.name\n" + rows + "19,N/A,,7\n")
+    df = wh.read_dataset(spark, str(tmp_path / "t.csv"))
+    assert [kind for _, kind in df.dtypes] == ["bigint", "double", "timestamp_ntz", "string"]
+    assert df.filter("fare IS NULL").count() == 1 and df.count() == 20
