@@ -19,14 +19,16 @@ from faregrid.operators.unnest import ROW_ID, split_tables
 from faregrid.sources.json_files import json_lines
 
 
-def load_json_tables(spark: SparkSession, files: str, records_path: Sequence[str], root: str, folder: str) -> DataFrame:
+def load_json_tables(spark: SparkSession, files: str, records_path: Sequence[str], root: str, folder: str,
+                     pattern: str = "*.json*") -> DataFrame:
     """Write the tables of all JSON documents (one per line) of ``files`` as ``folder/<table>``.
 
+    Files count if their name matches ``pattern``.
     Returns a list of their columns: table_name, column_name, data_type,
     filled (values that are not null) and table_rows. Columns without any
     value are left out.
     """
-    documents = json_lines(spark, files)
+    documents = json_lines(spark, files, pattern)
     records = documents.select(F.explode(field(F.col("record"), records_path, "array<variant>")).alias("record"))
     stored = materialize(records.select(F.expr("uuid()").alias(ROW_ID), "record"), f"{folder}/_records")
     listing = []
