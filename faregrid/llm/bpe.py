@@ -7,11 +7,12 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -83,7 +84,8 @@ class Vocabulary:
             if pair is None and len(self.bytes_of[number]) == 1 or pair and self._reachable(pair, self.rank[number]):
                 self.ids[self.bytes_of[number]] = number
         self.follows: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, list[int]] = {}
+        self.packed = {number: number.to_bytes(4, "little") for number in self.bytes_of}
+        self.known: dict[str, bytes] = {}
 
     def _reachable(self, pair: tuple[int, int], rank: int) -> bool:
         return all(self.bytes_of[part] in self.ids for part in pair) and self._stay_apart(*pair, rank)
@@ -104,8 +106,8 @@ class Vocabulary:
                 return True
         return False
 
-    def encode_words(self, words: set[str]) -> dict[str, list[int]]:
-        """Token ids of each distinct word.
+    def encode_words(self, words: set[str]) -> dict[str, bytes]:
+        """Token ids of each distinct word, four bytes each.
 
         The words form a trie. Sorted, they visit it depth first, so only the
         path to the current word is held: ``last[n]`` is the last token of the
@@ -137,13 +139,13 @@ class Vocabulary:
                     break
             tokens, end = [], len(data)
             while end:
-                tokens.append(last[end])
+                tokens.append(self.packed[last[end]])
                 end -= len(self.bytes_of[last[end]])
-            encoded[word] = tokens[::-1]
+            encoded[word] = b"".join(tokens[::-1])
             before = data
         return encoded
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each text; the strings of special tokens become those tokens."""
         split = []
         for text in texts:
@@ -152,14 +154,13 @@ class Vocabulary:
         plain = {word for pieces in split for words in pieces[::2] for word in words}
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        self.known |= {text: [number] for text, number in self.special.items()}
+        self.known |= {text: self.packed[number] for text, number in self.special.items()}
         self.known |= self.encode_words(plain - self.known.keys())
-        encoded = self.known
         for pieces in split:
-            yield list(chain.from_iterable(encoded[word] for words in pieces for word in words))
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, chain.from_iterable(pieces))), "<i4")
 
-    def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 @functools.lru_cache(maxsize=2)
@@ -173,6 +174,11 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays)))
+
+
 def encode_texts(documents: DataFrame, vocabulary_file: str) -> DataFrame:
     """``doc_id`` and the token ``ids`` of every row's whole text.
 
@@ -181,13 +187,8 @@ def encode_texts(documents: DataFrame, vocabulary_file: str) -> DataFrame:
     its content (a fixed table of a few megabytes).
     """
     content = documents.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_file))
-
-    def read(texts: list[str]) -> list[pa.Array]:
-        arrays = [np.array(ids, np.int32) for ids in vocabulary(content.value).encode(texts)]
-        ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
-        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays)))]
-
-    return map_texts(documents, "ids array<int>", read, rows=TEXTS_PER_TRIE)
+    return map_texts(documents, "ids array<int>", lambda texts: [_lists(list(vocabulary(content.value).encode(texts)))],
+                     rows=TEXTS_PER_TRIE)
 
 
 def decode_ids(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
@@ -199,17 +200,34 @@ def decode_ids(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                texts = [vocabulary(content.value).decode(ids.values.to_numpy().tolist()) for ids in part.column(1)]
+                texts = [vocabulary(content.value).decode(ids.values.to_numpy()) for ids in part.column(1)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  ["doc_id", "ids", "text"])
 
     return source.mapInArrow(run, StructType([*source.schema]).add("text", "string"))
 
 
+def round_trip(documents: DataFrame, vocabulary_file: str) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids`` (decimal, joined by commas) and the ``decoded`` text of every row.
+
+    Encodes like ``encode_texts`` and decodes the ids like ``decode_ids``,
+    both in one pass of one Python process.
+    """
+    content = documents.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_file))
+
+    def read(texts: list[str]) -> list[pa.Array]:
+        words = vocabulary(content.value)
+        arrays = list(words.encode(texts))
+        ids = _lists(arrays)
+        written = pa.ListArray.from_arrays(ids.offsets, ids.values.cast(pa.string()))
+        return [pa.array(map(len, arrays), pa.int64()), pc.binary_join(written, ","),
+                pa.array(map(words.decode, arrays), pa.string())]
+
+    return map_texts(documents, "n_tokens bigint, ids string, decoded string", read, rows=TEXTS_PER_TRIE)
+
+
 def run_byte_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, per document."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    decoded = decode_ids(encode_texts(read_table(spark, tables_dir, "documents"), path), path)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                          F.sha2("text", 256).alias("decoded_sha256"))
+    return round_trip(read_table(spark, tables_dir, "documents"), path).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

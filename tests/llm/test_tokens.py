@@ -7,7 +7,7 @@ import random
 
 from tokenizers import Tokenizer
 
-from faregrid.llm.bpe import decode_ids, encode_texts
+from faregrid.llm.bpe import decode_ids, encode_texts, round_trip
 
 
 def test_same_ids_as_the_library_and_exact_round_trip(spark):
@@ -21,3 +21,8 @@ def test_same_ids_as_the_library_and_exact_round_trip(spark):
     for row in decode_ids(encode_texts(frame, path), path).collect():
         text = texts[row["doc_id"]] or ""
         assert row["ids"] == library.encode(text, add_special_tokens=False).ids and row["text"] == text
+    for row in round_trip(frame, path).collect():
+        ids = library.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids
+        assert (row["n_tokens"], row["ids"]) == (len(ids), ",".join(map(str, ids)))
+        assert row["decoded"] == (texts[row["doc_id"]] or "")
+    assert round_trip(frame.limit(0), path).count() == 0
