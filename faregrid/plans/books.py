@@ -24,6 +24,7 @@ from faregrid.operators.incremental import reset_cursor
 from faregrid.operators.json_records import object_records
 from faregrid.operators.materialize import ensure_database
 from faregrid.operators.nesting import child_table, root_table
+from faregrid.operators.partitions import materialize
 from faregrid.session import new_run_dir
 from faregrid.sources.tables import read_table
 
@@ -45,14 +46,22 @@ def book_records(book_responses: DataFrame) -> DataFrame:
     return object_records(ok, "body", keep=["request_id"], key_name="bibkey")
 
 
+def _root(records: DataFrame) -> DataFrame:
+    return root_table(records, BOOK_KEY, BOOK_KEY, BOOK_SCALARS)
+
+
+def _children(records: DataFrame, list_field: str) -> DataFrame:
+    return child_table(records, BOOK_KEY, BOOK_KEY, list_field, BOOK_LISTS[list_field])
+
+
 def book_lookup_load(book_responses: DataFrame) -> DataFrame:
     """Root table: one row per (request_id, bibkey) with its scalar fields and ``row_id``."""
-    return root_table(book_records(book_responses), BOOK_KEY, BOOK_KEY, BOOK_SCALARS)
+    return _root(book_records(book_responses))
 
 
 def book_child_rows(book_responses: DataFrame, list_field: str) -> DataFrame:
     """Child table of one list of a book, linked by ``parent_row_id``."""
-    return child_table(book_records(book_responses), BOOK_KEY, BOOK_KEY, list_field, BOOK_LISTS[list_field])
+    return _children(book_records(book_responses), list_field)
 
 
 def book_author_rows(book_responses: DataFrame) -> DataFrame:
@@ -79,17 +88,16 @@ def book_request_batches(book_responses: DataFrame, max_keys: int = 50) -> DataF
     return key_batches(requested_keys(book_responses), "key", max_keys)
 
 
-def produced_tables(book_responses: DataFrame) -> dict[str, DataFrame]:
-    tables = {ROOT_TABLE: book_lookup_load(book_responses)}
-    for list_field in BOOK_LISTS:
-        tables[f"{ROOT_TABLE}__{list_field}"] = book_child_rows(book_responses, list_field)
-    return tables
+def produced_tables(spark: SparkSession, book_responses: DataFrame) -> dict[str, DataFrame]:
+    """The root table and its child tables by name; responses are parsed once, into stored records."""
+    records = materialize(book_records(book_responses), f"{new_run_dir(spark, 'book-records')}/records")
+    return {ROOT_TABLE: _root(records)} | {f"{ROOT_TABLE}__{name}": _children(records, name) for name in BOOK_LISTS}
 
 
 def write_book_tables(spark: SparkSession, book_responses: DataFrame, database: str, location: str) -> DataFrame:
     """Write the root table and its child tables into ``database``; return the root table."""
     ensure_database(spark, database, location)
-    for name, df in produced_tables(book_responses).items():
+    for name, df in produced_tables(spark, book_responses).items():
         df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
     return spark.table(f"`{database}`.`{ROOT_TABLE}`")
 
@@ -104,7 +112,7 @@ def full_refresh(spark: SparkSession, book_responses: DataFrame, database: str,
     keep under ``state_path`` is reset. Returns the root table.
     """
     ensure_database(spark, database, location)
-    tables = produced_tables(book_responses)
+    tables = produced_tables(spark, book_responses)
     existing = {t.name for t in spark.catalog.listTables(database)}
     for name in sorted(existing):
         if name.startswith(f"{ROOT_TABLE}__") and name not in tables:
