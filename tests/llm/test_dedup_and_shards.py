@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -85,3 +86,20 @@ def test_pipeline_stages_keep_their_columns(spark, tmp_path):
     kept = {row["doc_id"] for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     # Document 9 holds the benchmark item, 190 to 194 are exact copies and the last two are too short.
     assert not {9, *range(190, 197)} & kept and {0, 10, 39} <= kept
+
+
+@pytest.mark.parametrize("rows", [[], [(None,) * 5] * 3, [(1, "one two", None, None, 7), (1, "one two", None, None, 7),
+                                                         (2, "", "en", "s", 0), (None, "word " * 50_000, "en", "s", None)]])
+def test_pipeline_stages_take_odd_rows_and_clashing_columns(spark, tmp_path, rows):
+    spark.createDataFrame([(1, "words of a benchmark item that no text holds"), (None, None)],
+                          "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clashing = ["id", "document", "cleaned", "component_id", "fingerprint", "kept", "removed", "line", "site", "words",
+                "lines", "n_removed", "node", "block", "ids", "item_id"]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    documents = documents.withColumns({name: F.lit(1) for name in clashing})
+    good, *others, encoding = [stage(spark, documents, str(tmp_path)) for _, stage in corpus_pipeline.STAGES]
+    # All texts are empty, too short or one word repeated; no other stage removes any of these rows.
+    assert good.count() == 0 and good.columns == documents.columns
+    for kept in others:
+        assert kept.columns == documents.columns and kept.count() == len(rows)
+    assert encoding.columns == ["doc_id", "ids"] and encoding.count() == len(rows)
