@@ -9,8 +9,8 @@ from faregrid.llm.texts import stored
 from faregrid.session import new_run_dir
 from faregrid.sources.tables import read_table
 
-# A line on this many sites is boilerplate.
-MIN_SITES = 10
+# A line on this many sites is boilerplate. Where one site holds much of the corpus, even widespread lines reach few sites.
+MIN_SITES = 5
 # Registers of a sketch as a power of two; the relative error of a count is about 1.04 / sqrt(2 ** LOG_REGISTERS).
 LOG_REGISTERS = 10
 # Estimates closer to the threshold than this share of it, over four standard errors, are counted exactly.

@@ -51,6 +51,15 @@ def test_shared_lines_stay_once(spark):
     assert found[40] is None and found[41] == "" and len(found) == 32
 
 
+def test_shared_lines_go_when_one_site_holds_half_of_their_documents(spark):
+    sites = ["large"] * 6 + [f"s{key}" for key in range(6)]
+    rows = [(key, f"own {key}\nshared by all", site) for key, site in enumerate(sites)]
+    rows += [(100 + key, f"own {100 + key}\nslogan of one site", "large") for key in range(12)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {row["document"]["doc_id"]: row["cleaned"] for row in line_dedup.dedup_lines(frame).collect()}
+    assert found == {key: text if key in (0, *range(100, 112)) else f"own {key}" for key, text, _ in rows}
+
+
 def test_benchmark_passages(spark):
     items = [(number, _text(14 + number, 900 + number)) for number in range(20)] + [(50, None), (51, ""), (52, "rare pair")]
     documents = [(key, f"{_text(60, key)} {items[key % 20][1].upper()}, {_text(40, key + 500)}") for key in range(60)]
