@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.llm.texts import stored
@@ -15,6 +15,12 @@ MIN_SITES = 5
 LOG_REGISTERS = 10
 # Estimates closer to the threshold than this share of it, over four standard errors, are counted exactly.
 DOUBTFUL = 0.15
+SPACES = " \t\n\v\f\r"
+
+
+def line_key(line: Column) -> Column:
+    """Hash of a line without ASCII white space at its ends."""
+    return F.xxhash64(F.trim(line, F.lit(SPACES)))
 
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -39,7 +45,7 @@ def dedup_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
 
     A line shared by ``min_sites`` sources or more stays in one document, the
     one with the smallest id, and is removed from all others, so no wording
-    leaves the corpus. Lines are compared without white space at their ends;
+    leaves the corpus. Lines are compared without ASCII white space at their ends;
     lines without words stay. A null source is a site of its own, null texts
     stay null with nothing removed. Rows that share an id are cleaned alike.
     """
@@ -47,16 +53,15 @@ def dedup_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     text_lines = F.split(documents["text"], "\n")
     lines = stored(
         documents.select("doc_id", F.coalesce("source", F.lit("")).alias("site"),
-                         F.explode(F.array_distinct(F.transform(text_lines, lambda line: F.xxhash64(F.trim(line)))))
-                         .alias("line")).filter(F.col("line") != F.xxhash64(F.lit(""))),
+                         F.explode(F.array_distinct(F.transform(text_lines, line_key))).alias("line"))
+        .filter(F.col("line") != F.xxhash64(F.lit(""))),
         folder, "lines")
     shared = stored(shared_lines(lines, min_sites), folder, "shared")
     places = lines.join(shared, "line")
     first = places.groupBy("line").agg(F.min("doc_id").alias("home"))
     removed = (places.join(first, "line").filter(~F.col("doc_id").eqNullSafe(F.col("home")))
                .groupBy("doc_id").agg(F.collect_set("line").alias("removed")))
-    cleaned = F.filter(F.split("document.text", "\n"),
-                       lambda line: ~F.array_contains("removed", F.xxhash64(F.trim(line))))
+    cleaned = F.filter(F.split("document.text", "\n"), lambda line: ~F.array_contains("removed", line_key(line)))
     return (documents.select(F.col("doc_id").alias("id"), F.struct("*").alias("document"))
             .join(removed.withColumnRenamed("doc_id", "id"), "id", "left")
             .select("document", F.when(F.col("removed").isNull(), F.col("document.text"))

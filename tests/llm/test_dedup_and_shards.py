@@ -60,6 +60,14 @@ def test_shared_lines_go_when_one_site_holds_half_of_their_documents(spark):
     assert found == {key: text if key in (0, *range(100, 112)) else f"own {key}" for key, text, _ in rows}
 
 
+def test_shared_lines_match_whatever_white_space_ends_them(spark):
+    ends = ["", "\r", "\t", " \r", "\v\f", " "]
+    rows = [(key, f"own {key}\r\n\r\n{end}shared by all{end}", f"s{key}") for key, end in enumerate(ends)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {row["document"]["doc_id"]: row["cleaned"] for row in line_dedup.dedup_lines(frame, min_sites=6).collect()}
+    assert found == {key: text if key == 0 else f"own {key}\r\n\r" for key, text, _ in rows}
+
+
 def test_benchmark_passages(spark):
     items = [(number, _text(14 + number, 900 + number)) for number in range(20)] + [(50, None), (51, ""), (52, "rare pair")]
     documents = [(key, f"{_text(60, key)} {items[key % 20][1].upper()}, {_text(40, key + 500)}") for key in range(60)]
