@@ -34,12 +34,16 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group.
+    """One row of every near-duplicate group: that with the smallest id, or any if none has an id.
 
-    Rows that share an id are one document; rows without an id stay.
+    Rows are told apart by id and text, so copies that share an id or have
+    none also go, and other texts under the id of a copy stay.
     """
-    copies = near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+    copies = (near_duplicates(docs.select(key.alias("doc_id"), "text")).filter("doc_id != component_id")
+              .select(F.col("doc_id").alias("key")))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("document")).groupBy("key").agg(F.first("document").alias("document"))
+    return rows.join(copies, "key", "left_anti").select("document.*")
 
 
 def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -90,6 +90,14 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sharding.shard_documents(frame.limit(0), 5).count() == 0
 
 
+def test_one_near_copy_stays_whatever_its_id(spark, tmp_path):
+    first, second, third = (_text(120, seed) for seed in (1, 2, 3))
+    rows = [(7, first), (7, first), (None, first), (9, first), (None, second), (None, second), (9, third)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, frame, str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(7, first), (None, second), (9, third)], key=str)
+
+
 def test_pipeline_stages_keep_their_columns(spark, tmp_path):
     texts = [text for text in _near_copies() if text]
     documents = spark.createDataFrame([(key, text + ".", "en", f"s{key % 3}", 1) for key, text in enumerate(texts)],
@@ -114,9 +122,9 @@ def test_pipeline_stages_take_odd_rows_and_clashing_columns(spark, tmp_path, row
                 "lines", "n_removed", "node", "block", "ids", "item_id"]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     documents = documents.withColumns({name: F.lit(1) for name in clashing})
-    good, *others, encoding = [stage(spark, documents, str(tmp_path)) for _, stage in corpus_pipeline.STAGES]
-    # All texts are empty, too short or one word repeated; no other stage removes any of these rows.
+    good, lines, copies, leaks, encoding = [stage(spark, documents, str(tmp_path)) for _, stage in corpus_pipeline.STAGES]
+    # All texts are empty, too short or one word repeated; of the other stages, only one removes rows: those that repeat.
     assert good.count() == 0 and good.columns == documents.columns
-    for kept in others:
-        assert kept.columns == documents.columns and kept.count() == len(rows)
+    for kept, count in [(lines, len(rows)), (copies, len(set(rows))), (leaks, len(rows))]:
+        assert kept.columns == documents.columns and kept.count() == count
     assert encoding.columns == ["doc_id", "ids"] and encoding.count() == len(rows)
