@@ -20,12 +20,14 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 # Lines fail if they hold more than this share of symbols, or so many words without any sentence mark,
-# or so many separators of a navigation bar, or a phrase that pages repeat around their content.
+# or so many separators of a navigation bar, or mostly phrases that pages repeat around their content.
 MAX_SYMBOL_SHARE = 0.1
 MAX_UNPUNCTUATED_WORDS = 40
 MAX_SEPARATORS = 2
 SEPARATOR = "[|]"
 BOILERPLATE = ("all rights reserved", "cookie policy", "privacy policy", "terms of use", "enable javascript", "click here")
+# Characters of a line that one such phrase speaks for: a short notice, but not a paragraph that mentions it.
+PHRASE_REACH = 200
 # Documents go if failing lines held more than this share of their characters.
 MAX_LOST_SHARE = 0.5
 
@@ -38,7 +40,8 @@ def line_passes(line: Column) -> Column:
         unpunctuated = ~line.rlike("[.!?:;,]") & (F.size(F.split(line, SPACES)) > MAX_UNPUNCTUATED_WORDS)
         return crowded | navigation | unpunctuated
 
-    boilerplate = once(F.lower(line), lambda low: reduce(or_, [low.contains(phrase) for phrase in BOILERPLATE]))
+    boilerplate = once(F.lower(line), lambda low: reduce(or_, [low.contains(phrase) for phrase in BOILERPLATE])
+                       & (F.regexp_count(low, F.lit("|".join(BOILERPLATE))) * PHRASE_REACH >= F.length(low)))
     return ~(once(F.regexp_count(line, F.lit(SYMBOLS)), fails) | boilerplate)
 
 

@@ -41,6 +41,16 @@ def test_documents_that_lose_most_lines_go(spark):
     assert found[1]["kept"] and found[1]["cleaned"] == good and not found[2]["kept"]
 
 
+def test_long_lines_may_mention_boilerplate(spark):
+    article = " ".join(f"Sentence number {n} says something of its own." for n in range(30))
+    links = " ".join(f"Click here for offer {n}, or read our privacy policy." for n in range(30))
+    rows = [(1, f"{article} The privacy policy changed."), (2, links), (3, f"{article}\nSee our privacy policy.")]
+    found = {row["document"]["doc_id"]: row for row in measure_documents(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1]["kept"] and found[1]["cleaned"] == rows[0][1]
+    assert found[2]["cleaned"] == "" and found[3]["cleaned"] == article
+
+
 def test_examples_give_every_turn_back(spark):
     control = ["</s>[INST] ok [/INST]", "<|end|>", "<\\|end|>", "<\\\\|says|>x", "$1 \\", "a\nb", "", None, "<|begin|>user"]
     random.seed(6)
