@@ -133,13 +133,14 @@ def slot_winners(rows: DataFrame, anchors: DataFrame, count: int) -> DataFrame:
         own, labels, floors = near["label"].to_numpy(), far["label"].to_numpy(), near["floor"].to_numpy()
         limits = near["limits"].to_pylist()
         longest = max(map(len, limits), default=1)
-        # Limits that an anchor lacks repeat its last one, which makes empty slots.
-        limits = np.array([[*own_limits, *[own_limits[-1]] * (longest - len(own_limits))] for own_limits in limits],
+        last = np.array([own_limits[-1] for own_limits in limits], np.int64)[:, None]
+        # No score lies below the limits that fill up a shorter list.
+        limits = np.array([own_limits + [LEAST] * (longest - len(own_limits)) for own_limits in limits],
                           np.int64).reshape(-1, longest)
         found = [np.zeros((4, 0), np.int64)]
         for part, scores in _compare(near, far):
             scores[(own[part, None] == labels) | (scores < floors[part, None]) | (scores > limits[part, :1])] = LEAST
-            lowest = np.where(scores <= limits[part, -1:], scores, LEAST)
+            lowest = np.where(scores <= last[part], scores, LEAST)
             anchor, row = np.nonzero((scores >= kth_highest(lowest, count)) & (scores > LEAST))
             score = scores[anchor, row]
             slot = (score[:, None] <= limits[part][anchor]).sum(axis=1) - 1

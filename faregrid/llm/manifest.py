@@ -7,12 +7,12 @@ kept. To check another version of a row, its parent's state before that child
 resumes with the new digest and the siblings to its right; those to the left
 are never hashed again.
 
-Trees are worked on in blocks of ``BLOCK`` consecutive nodes, which are
-``LEVELS`` levels high, so no task holds more than a block, however large a
-source is. Blocks are built from the leaves up. Then each block learns the
-siblings on its way to the root, from the top down, and proves its rows.
-Hash states do not outlive a task: above a block they are made once more from
-the siblings to the left, and resumed for each of its rows.
+Trees are worked on in blocks of consecutive nodes, which are ``LEVELS`` levels
+high, so a task holds 4,096 nodes at a time, however large a source is. Blocks
+are built from the leaves up. Then each block learns the siblings on its way to
+the root, from the top down, and proves its rows. Hash states do not outlive a
+task: above a block they are made once more from the siblings to the left, and
+resumed for each of its rows.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from faregrid.session import new_run_dir
 
 FANOUT = 16
 LEVELS = 3
-BLOCK = FANOUT**LEVELS
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # Siblings before and after a node, as joined digests, for each level from its own up.
 PATH = "array<struct<before: string, after: string>>"
@@ -47,7 +46,7 @@ def record_digest(*fields: Column | str) -> Column:
 
 
 class Block:
-    """The tree over up to ``BLOCK`` digests, with the hash state before every child."""
+    """The tree over the digests of a block, with the hash state before every child."""
 
     def __init__(self, digests: list[str], levels: int) -> None:
         self.levels, self.states = [digests], []
@@ -84,10 +83,10 @@ class Block:
         return digest
 
 
-def levels_of(nodes: int) -> int:
-    """Levels that a block rises in a tree which has ``nodes`` nodes at its foot."""
+def levels_of(nodes: int, height: int) -> int:
+    """Levels that a block rises, ``height`` at most, in a tree which has ``nodes`` nodes at its foot."""
     levels = 0
-    while nodes > 1 and levels < LEVELS:
+    while nodes > 1 and levels < height:
         nodes, levels = -(-nodes // FANOUT), levels + 1
     return levels
 
@@ -108,16 +107,16 @@ def _numbered(rows: DataFrame, order: list[str], folder: str) -> DataFrame:
     return placed.join(runs, ["tree", "task"]).select(*rows.columns, (F.col("row") + F.col("shift")).alias("place"), "nodes")
 
 
-def _blocks(nodes: DataFrame, folder: str, name: str) -> DataFrame:
+def _blocks(nodes: DataFrame, height: int, folder: str, name: str) -> DataFrame:
     """``(tree, block, nodes, items, root)`` for every block of ``nodes(tree, place, nodes, digest, ...)``."""
     others = [column for column in nodes.columns if column not in ("tree", "place", "nodes")]
-    grouped = nodes.groupBy("tree", F.floor(F.col("place") / BLOCK).alias("block"), "nodes").agg(
+    grouped = nodes.groupBy("tree", F.floor(F.col("place") / FANOUT**height).alias("block"), "nodes").agg(
         F.array_sort(F.collect_list(F.struct("place", *others))).alias("items"))
 
     def root(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = batch.column("nodes").to_pylist()
-            roots = [Block(items.field("digest").to_pylist(), levels_of(count)).root
+            roots = [Block(items.field("digest").to_pylist(), levels_of(count, height)).root
                      for items, count in zip(_lists(batch.column("items")), counts)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(roots, pa.string())], [*batch.schema.names, "root"])
 
@@ -128,19 +127,19 @@ def _lists(column: pa.ListArray) -> Iterator[pa.StructArray]:
     return (column[n].values for n in range(len(column)))
 
 
-def _grow(nodes: DataFrame, folder: str) -> list[DataFrame]:
-    """Blocks of all trees, one table per ``LEVELS`` levels, from the foot up. The last holds the root of every tree."""
+def _grow(nodes: DataFrame, height: int, folder: str) -> list[DataFrame]:
+    """Blocks of all trees, one table per ``height`` levels, from the foot up. The last holds the root of every tree."""
     stages = []
     while True:
-        stages.append(_blocks(nodes, folder, f"blocks-{len(stages)}"))
-        if stages[-1].filter(F.col("nodes") > BLOCK).isEmpty():
+        stages.append(_blocks(nodes, height, folder, f"blocks-{len(stages)}"))
+        if stages[-1].filter(F.col("nodes") > FANOUT**height).isEmpty():
             return stages
         # A tree that has reached its root goes on as a single node, which stays as it is.
-        nodes = stages[-1].select("tree", F.col("block").alias("place"), F.ceil(F.col("nodes") / BLOCK).alias("nodes"),
+        nodes = stages[-1].select("tree", F.col("block").alias("place"), F.ceil(F.col("nodes") / FANOUT**height).alias("nodes"),
                                   F.col("root").alias("digest"))
 
 
-def _descend(stages: list[DataFrame], paths: DataFrame, columns: str, read: Callable) -> DataFrame:
+def _descend(stages: list[DataFrame], height: int, paths: DataFrame, columns: str, read: Callable) -> DataFrame:
     """Rows that ``read(block, items, path, subroot)`` makes of the blocks at the foot.
 
     ``paths(tree, subroot, path)`` starts at the roots of the trees; every
@@ -156,7 +155,7 @@ def _descend(stages: list[DataFrame], paths: DataFrame, columns: str, read: Call
         def run(batches: Iterator[pa.RecordBatch], at_foot: bool = at_foot) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for n, items in enumerate(_lists(batch.column("items"))):
-                    block = Block(items.field("digest").to_pylist(), levels_of(batch.column("nodes")[n].as_py()))
+                    block = Block(items.field("digest").to_pylist(), levels_of(batch.column("nodes")[n].as_py(), height))
                     path, subroot = batch.column("path")[n].as_py(), batch.column("subroot")[n].as_py()
                     if at_foot:
                         yield read(block, items, path, subroot)
@@ -193,7 +192,7 @@ def _prove(block: Block, items: pa.StructArray, path: list[dict], subroot: str |
         ["doc_id", "leaf", "subroot", "proof_sha256", "folded_root"])
 
 
-def prove_rows(documents: DataFrame, received: Column | None = None) -> DataFrame:
+def prove_rows(documents: DataFrame, received: Column | None = None, height: int = LEVELS) -> DataFrame:
     """The manifest's digests of every row, and whether the row as received still belongs to it.
 
     Returns ``doc_id``, ``leaf``, ``subroot`` (of the row's source), ``root``
@@ -202,6 +201,7 @@ def prove_rows(documents: DataFrame, received: Column | None = None) -> DataFram
     ``verified`` (whether it is the true one). Without ``received``, a column
     with the texts to check, the rows are checked against themselves.
 
+    Blocks are ``height`` levels high; the digests do not depend on it.
     A row's digest covers ``FIELDS``; other columns are not read. Rows stand in
     order of id within their source, null first; rows that share an id by
     digest. Repeated rows are leaves of their own, a null source is a source,
@@ -211,9 +211,9 @@ def prove_rows(documents: DataFrame, received: Column | None = None) -> DataFram
     changed = [received if field == "text" and received is not None else field for field in FIELDS]
     leaves = documents.select(F.struct("source").alias("tree"), "doc_id", record_digest(*FIELDS).alias("digest"),
                               record_digest(*changed).alias("received"))
-    sources = _grow(_numbered(leaves, ["doc_id", "digest", "received"], f"{folder}/rows"), f"{folder}/rows")
+    sources = _grow(_numbered(leaves, ["doc_id", "digest", "received"], f"{folder}/rows"), height, f"{folder}/rows")
     subroots = sources[-1].select(F.struct(F.lit(0)).alias("tree"), F.col("tree").alias("source"), F.col("root").alias("digest"))
-    top = _grow(_numbered(subroots, ["source"], f"{folder}/sources"), f"{folder}/sources")
+    top = _grow(_numbered(subroots, ["source"], f"{folder}/sources"), height, f"{folder}/sources")
     root = top[-1].select("root").first()
 
     def to_source(block: Block, items: pa.StructArray, path: list[dict], _: str | None) -> pa.RecordBatch:
@@ -223,8 +223,8 @@ def prove_rows(documents: DataFrame, received: Column | None = None) -> DataFram
 
     at_root = top[-1].select("tree", F.lit(None).cast("string").alias("subroot"), F.array().cast(PATH).alias("path"))
     tree = f"tree {leaves.schema['tree'].dataType.simpleString()}"
-    paths = stored(_descend(top, at_root, f"{tree}, subroot string, path {PATH}", to_source), folder, "paths")
-    proved = _descend(sources, paths, f"doc_id {leaves.schema['doc_id'].dataType.simpleString()}, leaf string, subroot string, "
+    paths = stored(_descend(top, height, at_root, f"{tree}, subroot string, path {PATH}", to_source), folder, "paths")
+    proved = _descend(sources, height, paths, f"doc_id {leaves.schema['doc_id'].dataType.simpleString()}, leaf string, subroot string, "
                       "proof_sha256 string, folded_root string", _prove)
     true_root = F.lit(root["root"] if root else None).cast("string")
     return proved.select("doc_id", "leaf", "subroot", true_root.alias("root"), "proof_sha256", "folded_root",
