@@ -1,28 +1,38 @@
 """Changing rows of a partitioned table by rewriting only the partitions involved.
 
-Plain Parquet tables cannot be updated in place, and a table cannot be
-overwritten while it is being read. Each change therefore:
+Plain Parquet tables cannot be updated in place, and files cannot be
+overwritten while they are being read. Each change therefore:
 
 1. lists the partitions it touches (partition values only reach the Spark
-   driver, never rows);
-2. computes their new contents and writes them to a staging folder, which
-   also cuts the plan's lineage, so a lost executor recomputes from the
-   staged copy rather than from the table being replaced;
-3. drops the touched partitions from the catalog table (the catalog deletes
-   their files) and inserts the staged rows.
-
-Partitions the change leaves empty are simply not re-inserted. This is not
-atomic; it assumes a single writer per table.
+   driver, never rows), among them those that hold older versions of rows
+   which now belong elsewhere;
+2. writes their new contents beside the old files, in a folder of its own;
+3. points each partition in the catalog to its new files.
+
+A failed write changes nothing, and a reader sees each partition as it was or
+as it is now. Old files stay until the table is dropped, so queries that began
+before can finish. Changes to several partitions are not one transaction: a
+run that stops in step 3 is repeated, which gives the same rows. One writer
+per table is assumed.
+
+Null is a partition value like any other, and keys with nulls are equal if
+their nulls are in the same places.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import and_
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# How the folder of rows without a partition value is named.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def create_partitioned_table(df: DataFrame, table: str, partition_column: str) -> DataFrame:
     """Create (or replace) a managed Parquet table partitioned by ``partition_column``.
@@ -36,60 +46,82 @@ def create_partitioned_table(df: DataFrame, table: str, partition_column: str) -
     return df.sparkSession.table(table)
 
 
-def _literal(value) -> str:
-    return "NULL" if value is None else "'" + str(value).replace("'", "''") + "'"
+def _spec(partition_column: str, value) -> str:
+    text = "NULL" if value is None else "'" + str(value).replace("'", "''") + "'"
+    return f"PARTITION (`{partition_column}` = {text})"
 
 
-OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+def _location(spark: SparkSession, table: str) -> str:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+    return described.filter(F.col("col_name") == "Location").first()["data_type"].rstrip("/")
 
 
-def rewrite_partitions(spark: SparkSession, table: str, partition_column: str, touched: Sequence,
-                       new_contents: Callable[[DataFrame], DataFrame], staging_path: str) -> DataFrame:
+def rewrite_partitions(spark: SparkSession, table: str, partition_column: str, touched: Iterable,
+                       new_contents: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Replace the ``touched`` partitions of ``table`` with ``new_contents(current rows of them)``.
 
     ``new_contents`` receives the table's rows restricted to the touched
-    partitions and returns their complete new rows (same columns).
+    partitions and returns their complete new rows (same columns). Partitions
+    it leaves empty are gone. Rows for other partitions are an error, as they
+    would replace what those hold.
     """
     current = spark.table(table)
-    touched = list(touched)
+    touched = set(touched)
     if not touched:
         return current
-    in_touched = F.col(partition_column).isin(*touched)
-    replacement = new_contents(current.filter(in_touched)).select(*current.columns)
-    replacement.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path).select(*current.columns).hint("rebalance", partition_column)
-    # Partitions with new rows are replaced by one write, so a failure leaves the old ones; only then do emptied ones go.
-    mode = spark.conf.get(OVERWRITE_MODE)
-    spark.conf.set(OVERWRITE_MODE, "dynamic")
-    try:
-        staged.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(OVERWRITE_MODE, mode)
-    filled = {str(row[0]) for row in staged.select(partition_column).distinct().collect()}
-    emptied = ", ".join(f"PARTITION ({partition_column} = {_literal(v)})" for v in touched if str(v) not in filled)
+    in_touched = F.col(partition_column).isin([value for value in touched if value is not None])
+    if None in touched:
+        in_touched = in_touched | F.col(partition_column).isNull()
+    version = f"{_location(spark, table)}/_versions/{uuid.uuid4().hex}"
+    rows = new_contents(current.filter(in_touched)).select(*current.columns)
+    rows.hint("rebalance", partition_column).write.partitionBy(partition_column).parquet(version)
+    files = spark.read.schema(current.schema).parquet(version).groupBy(partition_column).agg(F.min("_metadata.file_path"))
+    folders = {value: unquote(file.rsplit("/", 1)[0]) for value, file in files.collect()}
+    if not folders.keys() <= touched:
+        raise ValueError(f"{table}: new rows for partitions that are not rewritten: {folders.keys() - touched}")
+
+    stored = set(table_partitions(spark, table, partition_column))
+    known = {value for value in touched if (None if value is None else str(value)) in stored}
+    for value in folders.keys() & known:
+        spark.sql(f"ALTER TABLE {table} {_spec(partition_column, value)} SET LOCATION '{folders[value]}'")
+    added = " ".join(f"{_spec(partition_column, value)} LOCATION '{folders[value]}'" for value in folders.keys() - known)
+    if added:
+        spark.sql(f"ALTER TABLE {table} ADD {added}")
+    emptied = known - folders.keys()
+    for value in emptied:
+        # Dropping a partition deletes its files, so it first lets go of those that readers may still need.
+        spark.sql(f"ALTER TABLE {table} {_spec(partition_column, value)} SET LOCATION '{version}/emptied'")
     if emptied:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {emptied}")
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(_spec(partition_column, value) for value in emptied)}")
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
+def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """``rows`` whose ``keys`` occur in ``other``, or with ``left_anti`` those whose keys do not."""
+    wanted = other.select(*[F.col(key).alias(f"__{key}") for key in keys])
+    return rows.join(wanted, reduce(and_, [F.col(key).eqNullSafe(F.col(f"__{key}")) for key in keys]), how)
+
+
+def partitions_holding(table: DataFrame, keys_of: DataFrame, keys: Sequence[str], partition_column: str) -> list:
+    """Partitions of ``table`` with rows whose ``keys`` occur in ``keys_of``; only key columns are read."""
+    return partition_values(with_keys_of(table.select(*keys, partition_column), keys_of, keys), partition_column)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` in the shared folder and read it back, cutting its lineage."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def table_partitions(spark: SparkSession, table: str, partition_column: str) -> list[str]:
-    """Partition values of a catalog table, from the catalog alone (no file is read)."""
+def table_partitions(spark: SparkSession, table: str, partition_column: str) -> list[str | None]:
+    """Partition values of a catalog table as text, from the catalog alone (no file is read)."""
     prefix = f"{partition_column}="
-    values = []
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        for part in row[0].split("/"):
-            if part.startswith(prefix):
-                values.append(unquote(part[len(prefix):]))
-    return sorted(values)
+    values = [unquote(part[len(prefix):]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()
+              for part in row[0].split("/") if part.startswith(prefix)]
+    return [None if value in (NULL_PARTITION, "null") else value for value in values]
 
 
 def partition_values(df: DataFrame, partition_column: str) -> list:
-    """Distinct partition values present in ``df`` (a short list)."""
-    return sorted(r[0] for r in df.select(partition_column).distinct().collect() if r[0] is not None)
+    """Distinct partition values present in ``df``, null among them (a short list)."""
+    return [row[0] for row in df.select(partition_column).distinct().collect()]

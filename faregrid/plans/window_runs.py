@@ -32,13 +32,13 @@ DAY = "pickup_date"
 REPORT_COLUMNS = [*REPORT_KEY, "trip_count", "total_fare_amount", "total_amount", "total_trip_distance"]
 
 
-def _replace_days(spark: SparkSession, table: str, fresh: DataFrame, days: list, kept, folder: str) -> DataFrame:
+def _replace_days(spark: SparkSession, table: str, fresh: DataFrame, days: list, kept) -> DataFrame:
     """Replace ``days`` of ``table`` (created if absent) with ``fresh`` and what ``kept`` leaves of their rows."""
     if not spark.catalog.tableExists(table):
         return create_partitioned_table(fresh, table, DAY)
     stored = set(table_partitions(spark, table, DAY))
-    touched = sorted({day for day in days if str(day) in stored} | set(partition_values(fresh, DAY)))
-    return rewrite_partitions(spark, table, DAY, touched, lambda rows: kept(rows).unionByName(fresh), folder)
+    touched = {day for day in days if str(day) in stored} | set(partition_values(fresh, DAY))
+    return rewrite_partitions(spark, table, DAY, touched, lambda rows: kept(rows).unionByName(fresh))
 
 
 def apply_runs(spark: SparkSession, raw_trips: DataFrame, payment_types: DataFrame, runs: DataFrame,
@@ -61,12 +61,10 @@ def apply_runs(spark: SparkSession, raw_trips: DataFrame, payment_types: DataFra
 
     start, end = span if days else ("1970-01-01", "1970-01-01")
     fresh = materialize(split(staging_trips(raw_trips, payment_types, start, end), "left_semi"), f"{folder}/batch")
-    staging = _replace_days(spark, staging_table, fresh, days, lambda rows: split(rows, "left_anti"),
-                            f"{folder}/staging")
+    staging = _replace_days(spark, staging_table, fresh, days, lambda rows: split(rows, "left_anti"))
     report = trips_report(staging.filter(F.col(DAY).isin(days)).select(*STAGING_COLUMNS))
     report = materialize(report.select(*REPORT_COLUMNS[1:], DAY), f"{folder}/report_batch")
-    return _replace_days(spark, report_table, report, days, lambda rows: rows.limit(0), f"{folder}/report") \
-        .select(*REPORT_COLUMNS)
+    return _replace_days(spark, report_table, report, days, lambda rows: rows.limit(0)).select(*REPORT_COLUMNS)
 
 
 def incremental_layered_run(spark: SparkSession, workspace: str, prefix: str, payment_source: DataFrame,
