@@ -20,6 +20,8 @@ from faregrid.operators.json_records import array_records, field
 from faregrid.operators.landed import first_landings
 from faregrid.operators.partitions import materialize
 from faregrid.session import new_run_dir
+from faregrid.sources.rest import fetch_loads
+from faregrid.sources.rest import landed_pages as rest_pages
 from faregrid.sources.tables import read_table
 
 LOAD = ["fleet", "load_id"]
@@ -119,6 +121,54 @@ def merge_loads(dispatch_pages: DataFrame, folder: str) -> dict[str, DataFrame]:
     return {"missing_pages": missing} | {name: materialize(rows, f"{folder}/{name}") for name, rows in tables.items()}
 
 
+# Fetching ------------------------------------------------------------------------
+
+def load_changes(dispatch_pages: DataFrame, missing: DataFrame) -> DataFrame:
+    """(fleet, load_id, records, new_trips, updated_trips) of every complete load, merged in order of load_id."""
+    complete = landed_pages(dispatch_pages).join(settle_if_small(missing.select(*LOAD).distinct()), LOAD, "left_anti")
+    body = F.parse_json("body")
+    pages = complete.select(*LOAD, "page", F.try_variant_get(body, "$.pagination.total_pages", "int").alias("total"),
+                            F.coalesce(F.size(F.try_variant_get(body, "$.data.records", "array<variant>")), F.lit(0)).alias("size"))
+    totals = settle_if_small(pages.groupBy(*LOAD).agg(F.max("total").alias("last")))
+    records = pages.join(totals, LOAD).groupBy(*LOAD).agg(
+        F.coalesce(F.sum(F.when(F.col("page").between(0, F.col("last") - 1), F.col("size"))), F.lit(0)).alias("records"))
+
+    time = F.max("version.updated_at").alias("time")
+    before = "OVER (PARTITION BY fleet, trip_id ORDER BY load_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    steps = trip_versions(dispatch_pages, missing).groupBy(*TRIP, F.col("version.load_id").alias("load_id")).agg(time) \
+        .select(*LOAD, "time", F.expr(f"count(*) {before}").alias("earlier"), F.expr(f"max(time) {before}").alias("known"))
+    later = F.col("time").isNotNull() & (F.col("known").isNull() | (F.col("time") > F.col("known")))
+    changes = steps.groupBy(*LOAD).agg(F.count_if(F.col("earlier") == 0).alias("new_trips"),
+                                       F.count_if((F.col("earlier") > 0) & later).alias("updated_trips"))
+    return records.join(changes, LOAD, "left").na.fill(0, ["new_trips", "updated_trips"])
+
+
+def sync_loads(spark: SparkSession, transport, url: str, loads: DataFrame, folder: str, **attempts) -> DataFrame:
+    """Fetch the loads ``(fleet, load_id)``, merge the complete ones and report what each changed.
+
+    ``url`` is asked with the parameters ``fleet``, ``load_id`` and ``page``.
+    Responses are landed under ``folder``, where ``merge_loads`` also writes the
+    trips. ``attempts`` says how failed requests are repeated (see
+    ``rest.fetch_loads``). An incomplete load changes nothing.
+    """
+    wanted = [tuple(row) for row in loads.select(*LOAD).distinct().orderBy(*LOAD).collect()]
+    failed = fetch_loads(spark, transport, url, {number: dict(zip(LOAD, load)) for number, load in enumerate(wanted)},
+                         f"{folder}/landing", first_page=0, record_path=RECORDS_PATH, total_path=("pagination", "total_pages"),
+                         **attempts)
+    requests = spark.createDataFrame([(number, *load, failed[number]) for number, load in enumerate(wanted)],
+                                     "number long, fleet string, load_id long, failed_page int")
+    if not wanted:
+        return requests.select(*LOAD, F.lit(True).alias("complete"), "failed_page",
+                               *[F.lit(0).cast("long").alias(name) for name in ("records", "new_trips", "updated_trips")])
+    responses = rest_pages(spark, f"{folder}/landing").withColumnRenamed("load_id", "number")
+    pages = responses.join(F.broadcast(requests.drop("failed_page")), "number").drop("number")
+    missing = merge_loads(pages, folder)["missing_pages"]
+    changes = load_changes(pages, missing).withColumn("complete", F.lit(True))
+    return requests.join(changes, LOAD, "left").select(
+        *LOAD, F.coalesce("complete", F.lit(False)).alias("complete"), "failed_page",
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in ("records", "new_trips", "updated_trips")])
+
+
 # The same questions in plain SQL -------------------------------------------------
 
 CURRENT_TRIPS_SQL = """
@@ -154,6 +204,30 @@ SELECT fleet, trip_id, updated_at, json_extract_string(rec, '$.status') AS statu
 FROM current
 """
 
+SYNC_RUNS_SQL = CURRENT_TRIPS_SQL.rstrip() + """
+, asked AS (
+  SELECT DISTINCT fleet, load_id, total FROM dispatch_pages LEFT JOIN totals USING (fleet, load_id)
+), gaps AS (
+  SELECT fleet, load_id, min(n) AS page FROM asked, range(CAST(coalesce(total, 1) AS BIGINT)) r(n)
+  WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.fleet = asked.fleet AND ok.load_id = asked.load_id AND ok.page = n)
+  GROUP BY ALL
+), steps AS (
+  SELECT fleet, load_id, max(CAST(json_extract_string(rec, '$.updated_at') AS TIMESTAMP)) AS time,
+         max(max(CAST(json_extract_string(rec, '$.updated_at') AS TIMESTAMP))) OVER earlier AS known,
+         count(*) OVER earlier AS earlier
+  FROM records WHERE json_extract_string(rec, '$.trip_id') IS NOT NULL
+  GROUP BY fleet, load_id, json_extract_string(rec, '$.trip_id')
+  WINDOW earlier AS (PARTITION BY fleet, json_extract_string(rec, '$.trip_id') ORDER BY load_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT fleet, load_id, total IS NOT NULL AND page IS NULL AS complete, CAST(page AS INTEGER) AS failed_page,
+       (SELECT count(*) FROM records r WHERE r.fleet = a.fleet AND r.load_id = a.load_id) AS records,
+       (SELECT count(*) FROM steps s WHERE s.fleet = a.fleet AND s.load_id = a.load_id AND earlier = 0) AS new_trips,
+       (SELECT count(*) FROM steps s WHERE s.fleet = a.fleet AND s.load_id = a.load_id AND earlier > 0
+        AND time IS NOT NULL AND (known IS NULL OR time > known)) AS updated_trips
+FROM asked a LEFT JOIN gaps USING (fleet, load_id)
+"""
+
 DISPATCH_RIDERS_SQL = CURRENT_TRIPS_SQL + """
 , legs AS (
   SELECT fleet, trip_id, i AS leg, json_extract(rec, '$.legs[' || i || ']') AS l
