@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import and_
 from urllib.parse import unquote
@@ -32,6 +33,8 @@ from pyspark.sql import functions as F
 
 # How the folder of rows without a partition value is named.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Partitions that are pointed to new files at a time.
+CATALOG_CALLS = 16
 
 
 def create_partitioned_table(df: DataFrame, table: str, partition_column: str) -> DataFrame:
@@ -82,15 +85,15 @@ def rewrite_partitions(spark: SparkSession, table: str, partition_column: str, t
 
     stored = set(table_partitions(spark, table, partition_column))
     known = {value for value in touched if (None if value is None else str(value)) in stored}
-    for value in folders.keys() & known:
-        spark.sql(f"ALTER TABLE {table} {_spec(partition_column, value)} SET LOCATION '{folders[value]}'")
+    emptied = known - folders.keys()
+    # Dropping a partition deletes its files, so it first lets go of those that readers may still need.
+    moved = {value: folders.get(value, f"{version}/emptied") for value in known}
+    with ThreadPoolExecutor(CATALOG_CALLS) as calls:
+        list(calls.map(lambda value: spark.sql(
+            f"ALTER TABLE {table} {_spec(partition_column, value)} SET LOCATION '{moved[value]}'"), moved))
     added = " ".join(f"{_spec(partition_column, value)} LOCATION '{folders[value]}'" for value in folders.keys() - known)
     if added:
         spark.sql(f"ALTER TABLE {table} ADD {added}")
-    emptied = known - folders.keys()
-    for value in emptied:
-        # Dropping a partition deletes its files, so it first lets go of those that readers may still need.
-        spark.sql(f"ALTER TABLE {table} {_spec(partition_column, value)} SET LOCATION '{version}/emptied'")
     if emptied:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(_spec(partition_column, value) for value in emptied)}")
     spark.catalog.refreshTable(table)

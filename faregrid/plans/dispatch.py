@@ -75,6 +75,20 @@ def merge_versions(versions: DataFrame) -> DataFrame:
         .select(*TRIP, "version", F.parse_json("record").alias("record"))
 
 
+def version_history(versions: DataFrame) -> DataFrame:
+    """Every version of each trip with the time during which it was valid; the last one has no end.
+
+    Unite the versions of more loads with earlier ones to go on with a history.
+    """
+    updated = F.col("version.updated_at")
+    known = (versions.filter(updated.isNotNull()).groupBy(*TRIP, updated.alias("valid_from"))
+             .agg(F.max_by(F.to_json("record"), "version").alias("record")).withColumn("record", F.parse_json("record")))
+    by_trip = "OVER (PARTITION BY fleet, trip_id ORDER BY valid_from)"
+    return known.select(*TRIP, F.expr(f"row_number() {by_trip}").alias("version_number"), "valid_from",
+                        F.expr(f"lead(valid_from) {by_trip}").alias("valid_to"),
+                        *[field(F.col("record"), *TRIP_FIELDS[name]).alias(name) for name in ("status", "vendor__code", "fare")])
+
+
 def trip_rows(current: DataFrame) -> DataFrame:
     """The merged trips as typed columns; nested fields are named with two underscores."""
     return current.select(*TRIP, *[field(F.col("record"), key, kind).alias(name)
@@ -228,6 +242,19 @@ SELECT fleet, load_id, total IS NOT NULL AND page IS NULL AS complete, CAST(page
 FROM asked a LEFT JOIN gaps USING (fleet, load_id)
 """
 
+TRIP_HISTORY_SQL = CURRENT_TRIPS_SQL.rstrip() + """
+, versions AS (
+  SELECT fleet, CAST(json_extract(rec, '$.trip_id') AS BIGINT) AS trip_id,
+         CAST(json_extract_string(rec, '$.updated_at') AS TIMESTAMP) AS valid_from, rec
+  FROM records WHERE json_extract_string(rec, '$.trip_id') IS NOT NULL AND valid_from IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY fleet, trip_id, valid_from ORDER BY load_id DESC, page DESC, i DESC) = 1
+)
+SELECT fleet, trip_id, CAST(row_number() OVER trip AS INTEGER) AS version_number, valid_from, lead(valid_from) OVER trip AS valid_to,
+       json_extract_string(rec, '$.status') AS status, json_extract_string(rec, '$.vendor.code') AS vendor__code,
+       CAST(json_extract(rec, '$.fare') AS DOUBLE) AS fare
+FROM versions WINDOW trip AS (PARTITION BY fleet, trip_id ORDER BY valid_from)
+"""
+
 DISPATCH_RIDERS_SQL = CURRENT_TRIPS_SQL + """
 , legs AS (
   SELECT fleet, trip_id, i AS leg, json_extract(rec, '$.legs[' || i || ']') AS l
@@ -255,3 +282,10 @@ def run_dispatch_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_dispatch_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the merged trips and their child tables, returns the riders."""
     return _merged(spark, tables_dir)["riders"]
+
+
+def run_trip_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the history of all dispatched trips and returns it."""
+    pages, folder = read_table(spark, tables_dir, "dispatch_pages"), new_run_dir(spark, "dispatch-history")
+    missing = materialize(missing_pages(pages), f"{folder}/missing_pages")
+    return materialize(version_history(trip_versions(pages, missing)), f"{folder}/trip_history")

@@ -56,16 +56,19 @@ def clean_trips(raw_trips: DataFrame, start, end, all_taxi_types: bool = False)
 
     Pickup and drop-off come from the yellow time columns; with
     ``all_taxi_types`` a null yellow time falls back to the green column.
+    Without ``start``, every pickup time is taken.
     """
     if all_taxi_types:
         pickup = F.coalesce(F.col(YELLOW_PICKUP), F.col(GREEN_PICKUP))
         dropoff = F.coalesce(F.col(YELLOW_DROPOFF), F.col(GREEN_DROPOFF))
         # Written on the raw columns, so that the range reaches the Parquet scan.
-        wanted = in_window(YELLOW_PICKUP, start, end) | (F.col(YELLOW_PICKUP).isNull()
-                                                         & in_window(GREEN_PICKUP, start, end))
+        wanted = start is not None and (in_window(YELLOW_PICKUP, start, end) | (
+            F.col(YELLOW_PICKUP).isNull() & in_window(GREEN_PICKUP, start, end)))
     else:
         pickup, dropoff = F.col(YELLOW_PICKUP), F.col(YELLOW_DROPOFF)
-        wanted = in_window(pickup, start, end)
+        wanted = start is not None and in_window(pickup, start, end)
+    if start is None:
+        wanted = pickup.isNotNull()
     kept = raw_trips.filter(
         wanted & dropoff.isNotNull()
         & F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull()
