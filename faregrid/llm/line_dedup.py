@@ -15,6 +15,8 @@ MIN_SITES = 5
 LOG_REGISTERS = 10
 # Estimates closer to the threshold than this share of it, over four standard errors, are counted exactly.
 DOUBTFUL = 0.15
+# Tasks that share the rows of one line.
+PARTS = 16
 SPACES = " \t\n\v\f\r"
 
 
@@ -23,21 +25,28 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line, F.lit(SPACES)))
 
 
-def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """``line`` of every line hash in ``lines(line, site)`` that stands on ``min_sites`` distinct sites or more.
+def places_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose ``line`` is in ``wanted``, with its columns. A line's rows go to ``PARTS`` tasks, however many it has."""
+    part = F.pmod(F.xxhash64("doc_id", "site"), F.lit(PARTS)).cast("int")
+    copies = wanted.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return lines.withColumn("part", part).join(copies, ["line", "part"]).drop("part")
 
-    A HyperLogLog sketch per line, merged by aggregation, estimates its
-    sites. Lines whose estimate is near the threshold get an exact distinct
-    count. Sketches of lines on a site are made once per (line, site), so a
-    line that one site repeats endlessly is combined before the shuffle.
+
+def shared_lines(places: DataFrame, min_sites: int) -> DataFrame:
+    """``(line, home)`` of every line hash in ``places(doc_id, line, site)`` on ``min_sites`` distinct sites or more.
+
+    ``home`` is the smallest id that has the line. Each task sketches the
+    sites of its lines (HyperLogLog), and aggregation merges the sketches, so
+    what is shuffled does not grow with a line's places or sites. Lines whose
+    estimate is near the threshold get an exact distinct count.
     """
-    sites = lines.groupBy("line", "site").agg(F.lit(1))
-    spread = sites.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(LOG_REGISTERS))).alias("sites"))
-    doubtful = spread.filter(F.abs(F.col("sites") - min_sites) <= F.greatest(F.lit(1.0), F.lit(DOUBTFUL * min_sites)))
-    exact = (lines.join(doubtful.select("line"), "line", "left_semi").groupBy("line")
-             .agg(F.count_distinct("site").alias("sites")).filter(F.col("sites") >= min_sites))
-    sure = spread.filter(F.col("sites") - min_sites > F.greatest(F.lit(1.0), F.lit(DOUBTFUL * min_sites)))
-    return sure.select("line").unionByName(exact.select("line"))
+    spread = places.groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(LOG_REGISTERS))).alias("sites"), F.min("doc_id").alias("home"))
+    margin = F.greatest(F.lit(1.0), F.lit(DOUBTFUL * min_sites))
+    doubtful = spread.filter(F.abs(F.col("sites") - min_sites) <= margin).select("line", "home")
+    exact = places_of(places, doubtful).groupBy("line", "home").agg(F.count_distinct("site").alias("sites"))
+    sure = spread.filter(F.col("sites") - min_sites > margin)
+    return sure.select("line", "home").unionByName(exact.filter(F.col("sites") >= min_sites).select("line", "home"))
 
 
 def dedup_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -47,7 +56,8 @@ def dedup_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     one with the smallest id, and is removed from all others, so no wording
     leaves the corpus. Lines are compared without ASCII white space at their ends;
     lines without words stay. A null source is a site of its own, null texts
-    stay null with nothing removed. Rows that share an id are cleaned alike.
+    stay null with nothing removed. Rows that share an id are cleaned alike,
+    and rows without an id keep all their lines.
     """
     folder = new_run_dir(documents.sparkSession, "line-dedup")
     text_lines = F.split(documents["text"], "\n")
@@ -56,11 +66,11 @@ def dedup_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
                          F.explode(F.array_distinct(F.transform(text_lines, line_key))).alias("line"))
         .filter(F.col("line") != F.xxhash64(F.lit(""))),
         folder, "lines")
-    shared = stored(shared_lines(lines, min_sites), folder, "shared")
-    places = lines.join(shared, "line")
-    first = places.groupBy("line").agg(F.min("doc_id").alias("home"))
-    removed = (places.join(first, "line").filter(~F.col("doc_id").eqNullSafe(F.col("home")))
-               .groupBy("doc_id").agg(F.collect_set("line").alias("removed")))
+    # A line on so many sites has as many places at least; most lines have one.
+    common = stored(lines.groupBy("line").count().filter(F.col("count") >= min_sites).select("line"), folder, "common")
+    places = stored(places_of(lines, common), folder, "places")
+    shared = stored(shared_lines(places, min_sites), folder, "shared")
+    removed = (places_of(places, shared).filter("doc_id != home").groupBy("doc_id").agg(F.collect_set("line").alias("removed")))
     cleaned = F.filter(F.split("document.text", "\n"), lambda line: ~F.array_contains("removed", line_key(line)))
     return (documents.select(F.col("doc_id").alias("id"), F.struct("*").alias("document"))
             .join(removed.withColumnRenamed("doc_id", "id"), "id", "left")

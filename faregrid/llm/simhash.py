@@ -112,8 +112,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -
 
     marked = stored(map_texts(documents, "fingerprint bigint", read), folder, "fingerprints")
     groups = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
-    # A fingerprint's node is its smallest id; those without any id have none to pass on and are kept apart.
-    named = stored(groups.filter("least_id IS NOT NULL").withColumnRenamed("least_id", "node"), folder, "nodes")
+    nodes = stored(groups.withColumn("node", F.col("fingerprint")), folder, "nodes")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,10 +122,10 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -
             yield pa.RecordBatch.from_arrays([nodes.take(pa.array([pair[side] for pair in found], pa.int64()))
                                               for side in (0, 1)], ["node", "other"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    links = _blocks(named, max_bits).mapInArrow(link, f"node {kind}, other {kind}")
-    roots = connected(links, folder)
-    reached = named.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
+    roots = connected(_blocks(nodes, max_bits).mapInArrow(link, "node bigint, other bigint"), folder)
+    rooted = nodes.join(roots, "node", "left").select("fingerprint", "least_id", F.coalesce("root", "node").alias("root"))
+    least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    reached = rooted.join(least, "root").select("fingerprint", "component_id")
     return marked.join(reached, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 

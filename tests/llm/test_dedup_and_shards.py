@@ -68,6 +68,38 @@ def test_shared_lines_match_whatever_white_space_ends_them(spark):
     assert found == {key: text if key == 0 else f"own {key}\r\n\r" for key, text, _ in rows}
 
 
+def test_shared_lines_match_an_exact_count(spark, monkeypatch):
+    draw = random.Random(3)
+    sites = [f"s{number}" for number in range(400)]
+    rows = []
+    for line in range(60):  # 150 sites are wanted: most lines are near that, some stand often on few sites
+        spread = draw.sample(sites, draw.choice((2, 80, 140, 145, 149, 150, 151, 155, 160, 300)))
+        rows += [(draw.randrange(10**6), line, site) for site in spread + draw.choices(spread, k=100)]
+    places = spark.createDataFrame(rows, "doc_id long, line long, site string")
+    exact = {line: min(row[0] for row in rows if row[1] == line) for line in range(60)
+             if len({row[2] for row in rows if row[1] == line}) >= 150}
+    assert {row["line"]: row["home"] for row in line_dedup.shared_lines(places, 150).collect()} == exact
+    # Estimates alone are not enough.
+    monkeypatch.setattr(line_dedup, "DOUBTFUL", 0)
+    assert {row["line"] for row in line_dedup.shared_lines(places, 150).collect()} != exact.keys()
+
+
+def test_rows_without_an_id_connect_others(spark, monkeypatch):
+    rows = [(5, "0"), (None, "7"), (3, "63"), (None, "511"), (None, "1099511627775")]  # each text is its own fingerprint
+    monkeypatch.setattr(simhash, "map_texts", lambda documents, *_: documents.select(
+        "doc_id", F.col("text").cast("long").alias("fingerprint")))
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row["fingerprint"]: row["component_id"] for row in found} == {0: 3, 7: 3, 63: 3, 511: 3, 2**40 - 1: None}
+
+
+def test_leaks_go_whatever_their_ids(spark, tmp_path):
+    item, clean = _text(40, 77), _text(90, 78)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, f"{clean} {item}"), (None, clean), (7, item), (7, clean), (8, clean), (9, None)]
+    kept = corpus_pipeline.remove_benchmark_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], *rows[3:]], key=str)
+
+
 def test_benchmark_passages(spark):
     items = [(number, _text(14 + number, 900 + number)) for number in range(20)] + [(50, None), (51, ""), (52, "rare pair")]
     documents = [(key, f"{_text(60, key)} {items[key % 20][1].upper()}, {_text(40, key + 500)}") for key in range(60)]
