@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.llm.bpe import encode_texts
@@ -23,9 +23,17 @@ def _with_text(cleaned: DataFrame, columns: list[str]) -> DataFrame:
     return cleaned.select(*[new.get(name, F.col(f"document.`{name}`")).alias(name) for name in columns])
 
 
+def _row_key() -> Column:
+    """Tells rows apart by id and text; rows without an id come last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without their failing lines."""
-    return _with_text(measure_documents(docs).filter("kept"), docs.columns)
+    judged = F.array(F.struct("document", "cleaned", "kept"))
+    # A plain filter would be moved to where the verdict is made, and clean every line twice.
+    kept = measure_documents(docs).select(F.inline(F.filter(judged, lambda row: row["kept"])))
+    return _with_text(kept, docs.columns)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,7 +47,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     Rows are told apart by id and text, so copies that share an id or have
     none also go, and other texts under the id of a copy stay.
     """
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+    key = _row_key()
     copies = (near_duplicates(docs.select(key.alias("doc_id"), "text")).filter("doc_id != component_id")
               .select(F.col("doc_id").alias("key")))
     rows = docs.select(key.alias("key"), F.struct("*").alias("document")).groupBy("key").agg(F.first("document").alias("document"))
@@ -47,9 +55,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no benchmark passage."""
-    leaks = find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Rows that hold no benchmark passage, whatever their ids."""
+    found = find_benchmark_passages(docs.select(_row_key().alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    leaks = found.select(F.col("doc_id").alias("key")).distinct()
+    return (docs.select(_row_key().alias("key"), F.struct("*").alias("document")).join(leaks, "key", "left_anti")
+            .select("document.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
