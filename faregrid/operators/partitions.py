@@ -28,7 +28,7 @@ from functools import reduce
 from operator import and_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # How the folder of rows without a partition value is named.
@@ -59,6 +59,13 @@ def _location(spark: SparkSession, table: str) -> str:
     return described.filter(F.col("col_name") == "Location").first()["data_type"].rstrip("/")
 
 
+def in_partitions(partition_column: str, values: Iterable) -> Column:
+    """Whether a row belongs to one of the partitions ``values``, null among them; files of others are not read."""
+    values = set(values)
+    among = F.col(partition_column).isin([value for value in values if value is not None])
+    return among | F.col(partition_column).isNull() if None in values else among
+
+
 def rewrite_partitions(spark: SparkSession, table: str, partition_column: str, touched: Iterable,
                        new_contents: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Replace the ``touched`` partitions of ``table`` with ``new_contents(current rows of them)``.
@@ -72,11 +79,8 @@ def rewrite_partitions(spark: SparkSession, table: str, partition_column: str, t
     touched = set(touched)
     if not touched:
         return current
-    in_touched = F.col(partition_column).isin([value for value in touched if value is not None])
-    if None in touched:
-        in_touched = in_touched | F.col(partition_column).isNull()
     version = f"{_location(spark, table)}/_versions/{uuid.uuid4().hex}"
-    rows = new_contents(current.filter(in_touched)).select(*current.columns)
+    rows = new_contents(current.filter(in_partitions(partition_column, touched))).select(*current.columns)
     rows.hint("rebalance", partition_column).write.partitionBy(partition_column).parquet(version)
     files = spark.read.schema(current.schema).parquet(version).groupBy(partition_column).agg(F.min("_metadata.file_path"))
     folders = {value: unquote(file.rsplit("/", 1)[0]) for value, file in files.collect()}

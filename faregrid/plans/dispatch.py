@@ -12,6 +12,8 @@ is a ``max_by`` per trip, combined before its shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,10 +91,10 @@ def version_history(versions: DataFrame) -> DataFrame:
                         *[field(F.col("record"), *TRIP_FIELDS[name]).alias(name) for name in ("status", "vendor__code", "fare")])
 
 
-def trip_rows(current: DataFrame) -> DataFrame:
+def trip_rows(current: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The merged trips as typed columns; nested fields are named with two underscores."""
-    return current.select(*TRIP, *[field(F.col("record"), key, kind).alias(name)
-                                   for name, (key, kind) in TRIP_FIELDS.items()])
+    return current.select(*TRIP, *keep, *[field(F.col("record"), key, kind).alias(name)
+                                          for name, (key, kind) in TRIP_FIELDS.items()])
 
 
 def _elements(rows: DataFrame, source: str, key: str, keep: list[str], position: str, element: str) -> DataFrame:
