@@ -22,6 +22,23 @@ NAMES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
+# Parts of the BSD licences. Conditions may be numbered; names of holders are replaceable.
+BSD_CONDITIONS = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+    "following conditions are met <<any 1>> redistributions of source code must retain the above copyright notice this "
+    "list of conditions and the following disclaimer <<any 1>> redistributions in binary form must reproduce the above "
+    "copyright notice this list of conditions and the following disclaimer in the documentation and or other materials "
+    "provided with the distribution ")
+BSD_ENDORSEMENT = (
+    "<<any 1>> neither the name of <<any 10>> nor the names of <<any 2>> contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission ")
+BSD_DISCLAIMER = (
+    "this software is provided by <<any 10>> <<any 2>> and any express or implied warranties including but not limited to "
+    "the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall "
+    "<<any 10>> be liable for any direct indirect incidental special exemplary or consequential damages including but not "
+    "limited to procurement of substitute goods or services loss of use data or profits or business interruption however "
+    "caused and on any theory of liability whether in contract strict liability or tort including negligence or otherwise "
+    "arising in any way out of the use of this software even if advised of the possibility of such damage")
 # Notices. ``<<optional>>...<<end>>`` may be absent, ``<<any N>>`` stands for up to N words,
 # and all other wording is mandatory.
 TEMPLATES = {
@@ -29,13 +46,31 @@ TEMPLATES = {
     "gpl-2.0": "under the <<optional>>terms of the<<end>> gnu general public license <<any 6>> version 2",
     "gpl-3.0": "under the <<optional>>terms of the<<end>> gnu general public license <<any 6>> version 3",
     "mit-notice": "released under the <<optional>>terms of the<<end>> mit license",
-    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-                "associated documentation files the <<any 2>> to deal in the <<any 2>> without restriction",
     "cc-by-4.0": "licensed under <<optional>>a<<end>> <<optional>>creative commons<<end>> cc by 4 0",
     "cc-by-sa-4.0": "licensed under <<optional>>a<<end>> <<optional>>creative commons<<end>> cc by sa 4 0",
     "cc-by-nc-4.0": "licensed under <<optional>>a<<end>> <<optional>>creative commons<<end>> cc by nc 4 0",
-    "bsd-text": "redistribution and use in source and binary forms with or without modification are permitted "
-                "provided that the following conditions are met",
+    # Whole licences. Quoted words keep their quotation marks if these are not ASCII, so they are replaceable.
+    "mit-text":
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+        "documentation files the <<any 1>> to deal in the software without restriction including without limitation the "
+        "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+        "persons to whom the software is furnished to do so subject to the following conditions "
+        "the above copyright notice and this permission notice <<optional>>including the next paragraph<<end>> shall be "
+        "included in all copies or substantial portions of the software "
+        "the software is provided <<any 2>> without warranty of any kind express or implied including but not limited to "
+        "the warranties of merchantability fitness for a particular purpose and <<any 2>> in no event shall the "
+        "<<any 8>> be liable for any claim damages or other liability whether in an action of contract tort or otherwise "
+        "arising from out of or in connection with the software or the use or other dealings in the software",
+    "isc-text":
+        "permission to use copy modify and <<optional>>or<<end>> distribute this software for any purpose with or without "
+        "fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies "
+        "the software is provided <<any 2>> and <<any 8>> disclaims all warranties with regard to this software including "
+        "all implied warranties of merchantability and fitness in no event shall <<any 8>> be liable for any special "
+        "direct indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits "
+        "whether in an action of contract negligence or other tortious action arising out of or in connection with the use "
+        "or performance of this software",
+    "bsd-2-clause": BSD_CONDITIONS + BSD_DISCLAIMER,
+    "bsd-3-clause": BSD_CONDITIONS + BSD_ENDORSEMENT + BSD_DISCLAIMER,
 }
 
 
