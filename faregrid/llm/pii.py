@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +24,59 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 LOCAL_PHONE = r"(?<![0-9+-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])"
 BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?)?"
 
+STREETS = "Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Blvd|Court|Square|Terrace"
+COMPANIES = "Inc|Ltd|LLC|LLP|PLC|Corp|GmbH|AG|SA|BV"
+BODIES = "University|Institute|Bank|Company|Foundation|Hospital|Association"
+# Capitalised words that stand before a name or begin a sentence.
+OPENINGS = "Dear|Hello|Hi|Mr|Mrs|Ms|Dr|Prof|Contact|From|By|The|This|That|In|On|At|For|And|But|With|When|While|If|Our|My"
+# Two or three capitalised words, perhaps with a middle initial; whole words only.
+PERSON = (rf"(?<![\p{{L}}\p{{N}}])(?!(?:{OPENINGS})\b)\p{{Lu}}\p{{Ll}}++(?:\x20\p{{Lu}}\.)?+(?:[\x20-]\p{{Lu}}\p{{Ll}}++){{1,2}}+"
+          rf"(?!\x20(?:{STREETS}|{COMPANIES}|{BODIES})\b)(?![\p{{L}}\p{{N}}@])")
+ADDRESS = rf"(?<![\p{{L}}\p{{N}}])[0-9]{{1,5}}\x20(?:\p{{Lu}}\p{{Ll}}+\x20){{1,3}}(?:{STREETS})\b"
+ORGANISATION = rf"(?<![\p{{L}}\p{{N}}])(?!(?:{OPENINGS})\b)(?:\p{{Lu}}[\p{{L}}&]*\x20){{1,4}}(?:{COMPANIES}|{BODIES})\b"
+
 BASE_KINDS = ["email", "ip", "card", "phone"]
-# Numbers of a card's length that fail its checksum, and phone numbers without a country code.
-WEAK_KINDS = ["account", "local_phone"]
 
-# Words before a number that speak for or against personal data, and openings that issuers and area codes really use.
-CONTEXT_FOR = r"(?i)(?:card|account|iban|konto|cuenta|compte|phone|tel|call|mobile|fax|contact)[^A-Za-z0-9]{0,3}$"
-CONTEXT_AGAINST = r"(?i)(?:version|order|invoice|isbn|issue|no|nr|id|page|total|sum)[^A-Za-z0-9]{0,3}$"
-GAZETTEER = {"account": r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)", "local_phone": r"^\(?[2-9][0-8][0-9]"}
+
+@dataclass(frozen=True)
+class Signs:
+    """Patterns for and against personal data: of the candidate itself, of words known to it, and of the words before it."""
+
+    shape: tuple[str, str]
+    gazetteer: tuple[str, str]
+    context: tuple[str, str]
+
+
+NOTHING = "(?!)"
+ANYTHING = ""
+NUMBER_CONTEXT = (r"(?i)(?:card|account|iban|konto|cuenta|compte|phone|tel|call|mobile|fax|contact)[^A-Za-z0-9]{0,3}$",
+                  r"(?i)(?:version|order|invoice|isbn|issue|no|nr|id|page|total|sum)[^A-Za-z0-9]{0,3}$")
+# Common first names, and words that make places, dates and titles of capitalised words.
+FIRST_NAMES = (
+    "Adam|Alice|Andrea|Andrew|Anna|Anne|Anthony|Barbara|Ben|Carlos|Carol|Charles|Christine|Christopher|Claire|Daniel|David|"
+    "Deborah|Donna|Edward|Elizabeth|Emily|Emma|Eric|Frank|George|Hans|Helen|Jack|James|Jane|Jean|Jennifer|Jessica|Joan|John|"
+    "Jose|Joseph|Juan|Julia|Karen|Kevin|Laura|Linda|Lisa|Lucas|Luis|Marie|Maria|Mark|Martin|Mary|Matthew|Michael|Nancy|Nicole|"
+    "Patricia|Paul|Peter|Pierre|Rachel|Richard|Robert|Sandra|Sarah|Sofia|Stephen|Steven|Susan|Thomas|Walter|William")
+NOT_NAMES = (
+    "January|February|March|April|May|June|July|August|September|October|November|December|Monday|Tuesday|Wednesday|Thursday|"
+    "Friday|Saturday|Sunday|North|South|East|West|New|United|States|Kingdom|City|County|River|Lake|Mountain|Park|Island|Ocean|"
+    "World|War|National|International|General|Public|License|Science|Learning|Language|Data|System|Model|Chapter|Section")
+# Candidates that only count if the labelers and the classifier agree: numbers of a card's length that fail its checksum,
+# phone numbers without a country code, and names of people, addresses and organisations.
+SIGNS = {
+    "account": Signs((r"^[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}", ANYTHING), (r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)", ANYTHING), NUMBER_CONTEXT),
+    "local_phone": Signs((r"^\([0-9]{3}\)|^[0-9]{3}([.-])[0-9]{3}\1", ANYTHING), (r"^\(?[2-9][0-8][0-9]", ANYTHING), NUMBER_CONTEXT),
+    "person": Signs((r"\x20\p{Lu}\.\x20", r"^\p{L}+\x20\p{L}+\x20\p{L}+$"), (rf"^(?:{FIRST_NAMES})\b", rf"\b(?:{NOT_NAMES})\b"),
+                    (r"(?i)\b(?:mr|mrs|ms|dr|prof|dear|name is|name|named|called|regards|sincerely|signed|author|contact|by)[.,:]?\s+$",
+                     r"(?i)\b(?:the|an?|in|at|of|to|on)\s+$")),
+    "address": Signs((r"^[1-9][0-9]{0,3}\x20", ANYTHING), (r"(?:Street|Road|Avenue|Lane|Drive|Boulevard|Square)$", NOTHING),
+                     (r"(?i)\b(?:at|address|lives?|living|home|visit|to)[.,:]?\s+$", r"(?i)\b(?:the|chapter|page|no)[.]?\s+$")),
+    "organisation": Signs((rf"\x20(?:{COMPANIES})$", NOTHING), (rf"\x20(?:{BODIES})$", NOTHING),
+                          (r"(?i)\b(?:at|by|for|from|with|employer|company|joined)[.,:]?\s+$", r"(?i)\b(?:an?|any|every)\s+$")),
+}
+WEAK_KINDS = list(SIGNS)
 LABELERS = ["shape", "gazetteer", "context"]
+FEATURES = [*LABELERS, "size", "attached"]
 # Expectation-maximisation rounds, and the probability from which a candidate counts as personal data.
 ROUNDS = 50
 ACCEPT = 0.5
@@ -68,14 +115,36 @@ def passes_luhn(digits: Column) -> Column:
 def _spans(found: Column, kind: str, keep) -> Column:
     return F.transform(F.filter(found, lambda one: keep(one["value"])), lambda one: F.struct(
         F.lit(kind).alias("kind"), one["start"].cast("long").alias("start"),
-        (one["start"] + F.length(one["value"])).cast("long").alias("end"), one["value"].alias("value")))
+        (one["start"] + F.length(one["value"])).cast("long").alias("end")))
 
 
-def candidates(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``certain`` spans of the strict kinds, and ``weak`` candidates with the labelers' votes.
+def _votes(found: Column, kind: str, keep) -> Column:
+    """Candidates of one kind with the labelers' votes and further features.
 
-    Votes are 1 for, -1 against and 0 for no opinion.
+    Votes are 1 for, -1 against and 0 for no opinion. ``size`` counts digits,
+    or words in candidates that begin with a letter.
     """
+    signs, text = SIGNS[kind], F.col("text")
+
+    def vote(value: Column, signs: tuple[str, str]) -> Column:
+        against = F.lit(True) if signs[1] == ANYTHING else value.rlike(signs[1])
+        return F.when(value.rlike(signs[0]), 1).when(against, -1).otherwise(0)
+
+    def judge(one: Column) -> Column:
+        before = F.substring(text, F.greatest(one["start"] - 19, F.lit(1)).cast("int"), F.least(one["start"], F.lit(20)).cast("int"))
+        digits = F.length(_digits(one["value"]))
+        return once(before, lambda before: F.struct(
+            F.lit(kind).alias("kind"), one["start"].cast("long").alias("start"),
+            (one["start"] + F.length(one["value"])).cast("long").alias("end"), vote(one["value"], signs.shape).alias("shape"),
+            vote(one["value"], signs.gazetteer).alias("gazetteer"), vote(before, signs.context).alias("context"),
+            F.when(digits > 0, digits).otherwise(F.size(F.split(one["value"], " "))).alias("size"),
+            before.rlike(r"[\p{L}0-9]$").alias("attached")))
+
+    return F.transform(F.filter(found, lambda one: keep(one["value"])), judge)
+
+
+def candidates(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``certain`` spans of the strict kinds, and ``weak`` candidates with the labelers' votes."""
     text = F.coalesce(documents["text"], F.lit(""))
     found = documents.select("doc_id", text.alias("text")).select(
         "doc_id", "text", _matches(F.col("text"), EMAIL, F.col("text").contains("@")).alias("email"),
@@ -83,7 +152,10 @@ def candidates(documents: DataFrame) -> DataFrame:
     found = found.select("*", _matches(F.col("text"), IP, F.col("numbers") & F.col("text").contains(".")).alias("ip"),
                          _matches(F.col("text"), CARD, F.col("numbers")).alias("card"),
                          _matches(F.col("text"), PHONE, F.col("text").contains("+")).alias("phone"),
-                         _matches(F.col("text"), LOCAL_PHONE, F.col("numbers")).alias("local_phone"))
+                         _matches(F.col("text"), LOCAL_PHONE, F.col("numbers")).alias("local_phone"),
+                         _matches(F.col("text"), PERSON, F.lit(True)).alias("person"),
+                         _matches(F.col("text"), ADDRESS, F.col("numbers")).alias("address"),
+                         _matches(F.col("text"), ORGANISATION, F.lit(True)).alias("organisation"))
 
     def long_number(value: Column) -> Column:
         return F.length(_digits(value)).between(12, 19)
@@ -94,29 +166,19 @@ def candidates(documents: DataFrame) -> DataFrame:
         _spans(F.col("card"), "card", lambda value: F.when(long_number(value), passes_luhn(_digits(value))).otherwise(False)),
         _spans(F.col("phone"), "phone", lambda value: F.length(_digits(value)).between(9, 15)))
     weak = F.concat(
-        _spans(F.col("card"), "account", lambda value: F.when(long_number(value), ~passes_luhn(_digits(value))).otherwise(False)),
-        _spans(F.col("local_phone"), "local_phone", lambda value: F.lit(True)))
-
-    def vote(one: Column) -> Column:
-        before = F.substring(F.col("text"), F.greatest(one["start"] - 19, F.lit(1)).cast("int"),
-                             F.least(one["start"], F.lit(20)).cast("int"))
-        listed = F.when(one["kind"] == "account", one["value"].rlike(GAZETTEER["account"])).otherwise(
-            one["value"].rlike(GAZETTEER["local_phone"]))
-        grouped = one["value"].rlike("^[0-9]{4}([ -])[0-9]{4}\\1[0-9]{4}") | one["value"].rlike(r"^\([0-9]{3}\)|^[0-9]{3}([.-])[0-9]{3}\1")
-        return F.struct(one["kind"].alias("kind"), one["start"].alias("start"), one["end"].alias("end"),
-                        F.when(grouped, 1).otherwise(-1).alias("shape"), F.when(listed, 1).otherwise(-1).alias("gazetteer"),
-                        F.when(before.rlike(CONTEXT_FOR), 1).when(before.rlike(CONTEXT_AGAINST), -1).otherwise(0).alias("context"),
-                        F.length(_digits(one["value"])).alias("digits"),
-                        before.rlike(r"[\p{L}0-9]$").alias("attached"))
-
-    free = found.select("doc_id", "text", certain.alias("certain"), weak.alias("weak"))
+        _votes(F.col("card"), "account", lambda value: F.when(long_number(value), ~passes_luhn(_digits(value))).otherwise(False)),
+        _votes(F.col("local_phone"), "local_phone", lambda value: F.lit(True)),
+        # Three words may end in what makes them an address or an organisation.
+        _votes(F.col("person"), "person", lambda value: ~value.rlike(rf"\x20(?:{STREETS}|{COMPANIES}|{BODIES})$")),
+        _votes(F.col("address"), "address", lambda value: F.lit(True)),
+        _votes(F.col("organisation"), "organisation", lambda value: F.lit(True)))
+    free = found.select("doc_id", certain.alias("certain"), weak.alias("weak"))
     apart = F.filter("weak", lambda one: ~F.exists("certain", lambda sure: (one["start"] < sure["end"]) & (sure["start"] < one["end"])))
-    return free.select("doc_id", F.transform("certain", lambda one: one.dropFields("value")).alias("certain"),
-                       F.transform(apart, vote).alias("weak"))
+    return free.select("doc_id", "certain", apart.alias("weak"))
 
 
 def estimate_labels(patterns: list[Row]) -> list[float]:
-    """Probability that candidates of each vote pattern are personal data, by expectation-maximisation.
+    """Probability that one kind's candidates of each vote pattern are personal data, by expectation-maximisation.
 
     Each labeler is right with a reliability of its own when it votes. A
     reliability starts at 0.7 and is estimated from how often a labeler
@@ -145,7 +207,7 @@ def train_classifier(patterns: list[Row], chances: list[float]) -> dict[str, flo
     for row, chance in zip(patterns, chances):
         for side, share in enumerate((1 - chance, chance)):
             totals[side] += row["count"] * share
-            for name in (*LABELERS, "kind", "digits", "attached"):
+            for name in FEATURES:
                 features[f"{name}={str(row[name]).lower()}"][side] += row["count"] * share
     weights = {name: math.log(yes / totals[1]) - math.log(no / totals[0]) for name, (no, yes) in features.items()}
     return weights | {"bias": math.log(totals[1] / totals[0])}
@@ -155,24 +217,26 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end in code points) of personal data in every row's whole text.
 
     Emails, IP addresses, card and phone numbers that pass their strict check
-    are always kept. Weaker candidates outside them are kept if the
-    classifier finds them likely. It is trained on counts of all candidates'
-    vote patterns, a small table whatever the input. Null and empty texts
+    are always kept. Weaker candidates outside them (see ``SIGNS``) are kept
+    if a labeler speaks for them and the classifier finds them likely. It is
+    trained for each kind on counts of all candidates' vote patterns, a small
+    table whatever the input. Null and empty texts
     have no spans; repeated rows are judged alike; other columns are not read.
     """
     folder = new_run_dir(documents.sparkSession, "personal-data")
     found = stored(candidates(documents), folder, "candidates")
-    names = [*LABELERS, "kind", "digits", "attached"]
     patterns = found.select(F.explode("weak").alias("one")).groupBy(
-        *[F.col(f"one.{name}").alias(name) for name in names]).count().orderBy(names).collect()
-    weights = train_classifier(patterns, estimate_labels(patterns))
+        *[F.col(f"one.{name}").alias(name) for name in ("kind", *FEATURES)]).count().orderBy("kind", *FEATURES).collect()
+    weights = {}
+    for kind in WEAK_KINDS:
+        own = [row for row in patterns if row["kind"] == kind]
+        weights |= {f"{kind} {name}": weight for name, weight in train_classifier(own, estimate_labels(own)).items()}
     table = F.create_map(*[F.lit(part) for pair in weights.items() for part in pair])
 
     def likely(one: Column) -> Column:
-        odds = F.lit(weights["bias"])
-        for name in names:
-            odds = odds + F.coalesce(F.element_at(table, F.concat(F.lit(f"{name}="), one[name].cast("string"))), F.lit(0.0))
-        return odds >= math.log(ACCEPT / (1 - ACCEPT))
+        parts = [F.lit("bias"), *[F.concat(F.lit(f"{name}="), one[name].cast("string")) for name in FEATURES]]
+        odds = [F.coalesce(F.element_at(table, F.concat(one["kind"], F.lit(" "), part)), F.lit(0.0)) for part in parts]
+        return (F.greatest(*[one[name] for name in LABELERS]) > 0) & (reduce(add, odds) >= math.log(ACCEPT / (1 - ACCEPT)))
 
     accepted = F.transform(F.filter("weak", likely), lambda one: F.struct(one["kind"], one["start"], one["end"]))
     order = F.create_map(*[F.lit(part) for place, kind in enumerate(BASE_KINDS + WEAK_KINDS) for part in (kind, place)])
