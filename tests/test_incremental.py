@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from faregrid.operators.incremental import cursor_run, stored_cursor
+from faregrid.operators.incremental import cursor_run, requested_runs, stored_cursor
 from faregrid.plans import rides as rd
 from faregrid.sources.tables import read_table
 from faregrid.streaming.new_files import ingest_new_files
@@ -51,5 +51,31 @@ def test_cursor_runs(spark, tmp_path):
     assert added == 0
 
 
+def test_all_resources_run_together_with_their_own_cursors(spark, tmp_path):
+    t = dt.datetime
+    # Made-up rides of two loads; load 3 has none.
+    rides = _rides(spark, [(1, 1, 0, t(2024, 1, 5), 1), (1, 1, 1, t(2024, 1, 5), 2), (1, 1, 2, t(2024, 2, 1), 3),
+                           (2, 1, 0, t(2024, 1, 31, 23), 4), (2, 1, 1, None, 5), (2, 1, 2, t(2023, 12, 31), 6)])
+    loads = spark.createDataFrame([(1,), (2,), (3,)], "load_id long")
+    sink, state, asked_for = str(tmp_path / "sink"), str(tmp_path / "state"), []
+
+    def request(asked):
+        asked_for.append(asked.count())
+        time = F.col("trip_pickup_date_time")
+        return rides.join(asked, "load_id").filter((time >= F.col("since").cast("timestamp_ntz"))
+                                                   & (time < F.col("until").cast("timestamp_ntz"))).select(*rides.columns)
+
+    def run(until):
+        outcome = requested_runs(spark, loads, request, sink, state, "trip_pickup_date_time", ["load_id", "page", "position"],
+                                 "2024-01-01 00:00:00", until)
+        return sorted((r.load_id, r.since_sent, r.received, r.loaded, r.cursor_after) for r in outcome.collect())
+
+    start, fifth, last = "2024-01-01 00:00:00", "2024-01-05 00:00:00", "2024-01-31 23:00:00"
+    assert run("2024-02-01") == [(1, start, 2, 2, fifth), (2, start, 1, 1, last), (3, start, 0, 0, start)]
+    assert run("2024-02-01") == [(1, fifth, 2, 0, fifth), (2, last, 1, 0, last), (3, start, 0, 0, start)]
+    assert run("2024-03-01") == [(1, fifth, 3, 1, "2024-02-01 00:00:00"), (2, last, 1, 0, last), (3, start, 0, 0, start)]
+    assert asked_for == [3, 3, 3] and sorted(r.v for r in spark.read.parquet(sink).collect()) == [1, 2, 3, 4]
+
+
 def test_ride_cursor_load_matches_sql(spark, sf_mid):
     assert_matches_sql(rd.run_ride_cursor_load(spark, sf_mid), duck_for(sf_mid), rd.RIDE_CURSOR_LOAD_SQL)
