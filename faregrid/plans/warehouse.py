@@ -22,7 +22,7 @@ from pyspark.sql.types import (ByteType, DataType, DecimalType, DoubleType, Floa
 
 from faregrid.functions.calendar import as_datetime, between_days
 from faregrid.functions.names import name_mapping
-from faregrid.operators.materialize import ensure_database, save_table
+from faregrid.operators.materialize import PARTS_PER_FILE, ensure_database, save_table, write_files
 from faregrid.session import new_run_dir
 from faregrid.sources.csv_lines import parse_text
 from faregrid.sources.tables import YELLOW_COLUMNS, YELLOW_COLUMNS_DDL, YELLOW_DROPOFF, read_table, trips_of_type
@@ -78,7 +78,7 @@ def vendors_in_range_partitioned(table: DataFrame, first_day, last_day) -> DataF
 
 def repartition_write(df: DataFrame, path: str, files: int = 4) -> DataFrame:
     """Write ``df`` as exactly ``files`` Parquet files of similar size (round-robin rows)."""
-    df.repartition(files).write.mode("overwrite").parquet(path)
+    write_files(df.repartition(files * PARTS_PER_FILE), path, files, mode="overwrite")
     return df.sparkSession.read.parquet(path)
 
 
