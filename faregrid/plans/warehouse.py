@@ -77,7 +77,7 @@ def vendors_in_range_partitioned(table: DataFrame, first_day, last_day) -> DataF
 # Files --------------------------------------------------------------------------
 
 def repartition_write(df: DataFrame, path: str, files: int = 4) -> DataFrame:
-    """Write ``df`` as exactly ``files`` Parquet files of similar size (round-robin rows)."""
+    """Write ``df`` as exactly ``files`` Parquet files of similar size (round-robin rows, dealt out in parts)."""
     write_files(df.repartition(files * PARTS_PER_FILE), path, files, mode="overwrite")
     return df.sparkSession.read.parquet(path)
 
