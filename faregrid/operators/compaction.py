@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faregrid.operators.materialize import PARTS_PER_FILE, write_files
+
 
 def compact_by_time(spark: SparkSession, table: str, time: Column, path: str, files: int = 8) -> DataFrame:
     """Rewrite ``table`` as ``files`` files under ``path``, cut by ``time``, and list them.
@@ -22,7 +24,8 @@ def compact_by_time(spark: SparkSession, table: str, time: Column, path: str, fi
     spread = F.xxhash64(*rows.columns)
     place = F.coalesce(time, F.element_at(F.array(*[F.lit(cut).cast("timestamp_ntz") for cut in cuts]),
                                           F.pmod(spread, F.lit(len(cuts))).cast("int") + 1))
-    rows.repartitionByRange(files, place, spread).sortWithinPartitions(place).write.parquet(path)
+    parts = rows.repartitionByRange(files * PARTS_PER_FILE, place, spread).sortWithinPartitions(place)
+    write_files(parts, path, files)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
     spark.catalog.refreshTable(table)
     return spark.table(table).groupBy(F.col("_metadata.file_name").alias("file_name")).agg(
