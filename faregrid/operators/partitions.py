@@ -82,13 +82,13 @@ def rewrite_partitions(spark: SparkSession, table: str, partition_column: str, t
     version = f"{_location(spark, table)}/_versions/{uuid.uuid4().hex}"
     rows = new_contents(current.filter(in_partitions(partition_column, touched))).select(*current.columns)
     rows.hint("rebalance", partition_column).write.partitionBy(partition_column).parquet(version)
-    files = spark.read.schema(current.schema).parquet(version).groupBy(partition_column).agg(F.min("_metadata.file_path"))
-    folders = {value: unquote(file.rsplit("/", 1)[0]) for value, file in files.collect()}
-    if not folders.keys() <= touched:
-        raise ValueError(f"{table}: new rows for partitions that are not rewritten: {folders.keys() - touched}")
+    folders = partition_folders(spark.read.schema(current.schema).parquet(version))
+    # From here on partitions go by their names, which are what folders and the catalog hold.
+    names = {None if value is None else str(value) for value in touched}
+    if not folders.keys() <= names:
+        raise ValueError(f"{table}: new rows for partitions that are not rewritten: {folders.keys() - names}")
 
-    stored = set(table_partitions(spark, table, partition_column))
-    known = {value for value in touched if (None if value is None else str(value)) in stored}
+    known = names & set(table_partitions(spark, table, partition_column))
     emptied = known - folders.keys()
     # Dropping a partition deletes its files, so it first lets go of those that readers may still need.
     moved = {value: folders.get(value, f"{version}/emptied") for value in known}
@@ -121,6 +121,16 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def partition_folders(files: DataFrame) -> dict[str | None, str]:
+    """Folder of each partition, by its value as text, of ``files`` in one level of partitions.
+
+    The list of files has it all, so no file is read.
+    """
+    folders = {unquote(file.rsplit("/", 1)[0]) for file in files.inputFiles()}
+    values = {folder: unquote(folder.rsplit("/", 1)[1].split("=", 1)[1]) for folder in folders}
+    return {None if value == NULL_PARTITION else value: folder for folder, value in values.items()}
+
+
 def table_partitions(spark: SparkSession, table: str, partition_column: str) -> list[str | None]:
     """Partition values of a catalog table as text, from the catalog alone (no file is read)."""
     prefix = f"{partition_column}="

@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from faregrid.operators.partitions import rewrite_partitions, table_partitions
+from faregrid.operators.partitions import create_partitioned_table, partition_folders, rewrite_partitions, table_partitions
 from faregrid.plans import elt
 from faregrid.plans.staging import STAGING_COLUMNS, STAGING_DDL, trips_report
 
@@ -71,6 +71,30 @@ def test_a_failed_write_changes_nothing(spark, stored):
     assert sorted(_state(spark, stored), key=str) == sorted(START, key=str)
 
 
+def test_partitions_of_new_files_are_known_without_reading_them(spark, tmp_path):
+    names = {"2024-01-01": "2024-01-01", "a:b c=d%": "a%3Ab c%3Dd%25", None: "__HIVE_DEFAULT_PARTITION__"}
+    for name in names.values():
+        (tmp_path / f"part={name}").mkdir()
+        for number in (0, 1):  # made-up contents, which fail when they are read
+            (tmp_path / f"part={name}" / f"part-{number}.parquet").write_text("no Parquet")
+    folders = partition_folders(spark.read.schema("fare double, part string").parquet(str(tmp_path)))
+    assert {value: folder.split(str(tmp_path))[1] for value, folder in folders.items()} == {
+        value: f"/part={name}" for value, name in names.items()}
+
+
+@pytest.mark.parametrize("kind, values", [("string", ["a:b c=d%", "plain", None]), ("int", [-1, 20, None])])
+def test_rewrites_of_other_partition_types(spark, stored, kind, values):
+    rows = spark.createDataFrame([(1.0, value) for value in values[:1] + values[2:]], f"fare double, part {kind}")
+    table = stored.replace(".trips", ".other")
+    create_partitioned_table(rows, table, "part")
+    for _ in range(2):
+        added = spark.createDataFrame([(2.0, value) for value in values], f"fare double, part {kind}")
+        rewrite_partitions(spark, table, "part", values, lambda _rows: added)
+        assert sorted(map(tuple, spark.table(table).collect()), key=str) == sorted(((2.0, v) for v in values), key=str)
+    rewrite_partitions(spark, table, "part", values, lambda rows: rows.filter("part IS NULL"))
+    assert [tuple(row) for row in spark.table(table).collect()] == [(2.0, None)]
+
+
 def test_a_reader_keeps_what_it_planned(spark, stored, tmp_path):
     before = spark.table(stored).filter("pickup_date = '2024-01-01'").select("fare_amount")
     planned = before.toLocalIterator()
