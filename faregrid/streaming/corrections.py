@@ -31,13 +31,14 @@ def newest_versions(staged: DataFrame) -> DataFrame:
 def merge_arrivals(raw_trips: DataFrame, payment_types: DataFrame, staging_table: str, report_table: str, folder: str) -> None:
     """Merge raw trips into staging and report; both tables are made if they do not exist."""
     spark = raw_trips.sparkSession
-    arrived = name_payments(clean_trips(raw_trips, None, None, all_taxi_types=True), payment_types)
-    fresh = materialize(newest_versions(arrived), folder)
-    days = partition_values(fresh, DAY)
+    cleaned = name_payments(clean_trips(raw_trips, None, None, all_taxi_types=True), payment_types)
+    # Stored as they came: repeated trips are settled once, together with the stored versions.
+    arrived = materialize(cleaned.withColumn(DAY, F.to_date("pickup_datetime")), folder)
+    days = partition_values(arrived, DAY)
     if not spark.catalog.tableExists(staging_table):
-        create_partitioned_table(fresh, staging_table, DAY)
+        create_partitioned_table(newest_versions(arrived), staging_table, DAY)
     else:
-        rewrite_partitions(spark, staging_table, DAY, days, lambda rows: newest_versions(rows.unionByName(fresh)))
+        rewrite_partitions(spark, staging_table, DAY, days, lambda rows: newest_versions(rows.unionByName(arrived)))
     staged = spark.table(staging_table).filter(F.col(DAY).isin(days))
     report = trips_report(staged).withColumn(MONTH, F.trunc(DAY, "MM"))
     if not spark.catalog.tableExists(report_table):
