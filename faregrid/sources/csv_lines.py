gzip_csv_scan: split each line once to judge it

Symptom: gzip_csv_scan took 5824 CPU seconds a GB, nearly all of it in the stage that types the lines.
Evidence: the filter for valid lines is pushed below the columns it is made of, so it split each line and its file's header anew for every one of the 20 columns. Its stage took 52 of the job's CPU seconds over 263,116 lines.
Fix: column positions and types are worked out once per file, and a line's fields are checked in the order of the file after one split. Only quoted fields go through the pattern that removes quotes, and only lines that name a column are looked at as headers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1341 -> 416 s, shuffle 0.32 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 95 -> 23 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 6554 -> 2074 s, shuffle 1.95 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 521 -> 80 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1377 -> 566 s, shuffle 0.32 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 96 -> 27 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -16,6 +16,8 @@ single pass, partitioned by outcome.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,49 +60,58 @@ def _parses(text: Column, kind: Column) -> Column:
              .otherwise(F.lit(True)))
 
 
-def classify(lines: DataFrame, columns: list[tuple[str, str]] = GREEN_CSV_COLUMNS,
-             header: Column | None = None, keep: list[str] | None = None) -> DataFrame:
+def _unquoted(field: Column) -> Column:
+    """``field`` without surrounding double quotes; most fields have none and skip the pattern."""
+    return F.when(field.startswith('"'), F.regexp_replace(field, r'^"(.*)"$', "$1")).otherwise(field)
+
+
+def _positions(header: Column, columns: list[tuple[str, str]]) -> Column:
+    """Index in the header of each declared column, -1 for a column it lacks."""
+    names = F.split(header, ",", -1)
+    return F.array(*[(F.array_position(names, name) - 1).cast("int") for name, _ in columns])
+
+
+def _kinds(header: Column, columns: list[tuple[str, str]]) -> Column:
+    """Declared type of each field in the header's order, null for fields that no declared column takes."""
+    names = F.split(header, ",", -1)
+    declared = F.create_map(*[F.lit(text) for column in columns for text in column])
+    return F.transform(names, lambda name, i: F.when(F.array_position(names, name) == i + 1, declared[name]))
+
+
+def classify(lines: DataFrame, headers: DataFrame, columns: list[tuple[str, str]] = GREEN_CSV_COLUMNS,
+             default_header: str = GREEN_CSV_HEADER, keep: Sequence[str] = ("file_path",)) -> DataFrame:
     """Data lines of ``lines`` (column ``line``) with ``outcome``, ``reason`` and typed columns.
 
-    ``header`` is the header text to skip (default: the declared header); each
+    ``headers`` has the header text ``__header`` of each ``file_path``, other
+    files have ``default_header``. Lines equal to the header are skipped; each
     declared column's field is taken at that column's position in the header.
     """
-    keep = keep if keep is not None else [c for c in lines.columns if c != "line"]
-    header = header if header is not None else F.lit(",".join(n for n, _ in columns))
+    # What follows from a header is worked out once per file, not per line.
+    # Adaptive execution broadcasts these few rows at run time.
+    header, default = F.coalesce("__header", F.lit("")), F.lit(default_header)
+    layouts = headers.select("file_path", "__header", _positions(header, columns).alias("__positions"),
+                             _kinds(header, columns).alias("__kinds"))
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    data = (lines.withColumn("clean_line", text)
-                 .filter((F.trim(F.col("clean_line")) != "") & (F.col("clean_line") != header)))
-    fields = F.split(F.col("clean_line"), ",", -1)
-    names = [n for n, _ in columns]
-    # Stage the work so each field is split, unquoted and parsed once. A field is
-    # found by its column's position in the file's header.
-    staged = data.select(*keep, "clean_line", fields.alias("__fields"),
-                         F.split(header, ",", -1).alias("__header_fields"))
-
-    def field_of(name: str):
-        position = F.array_position(F.col("__header_fields"), name)
-        return F.when(position > 0, F.get(F.col("__fields"), (position - 1).cast("int")))
-
-    staged = staged.select(
-        *keep, "clean_line", (F.size("__fields") == len(columns)).alias("__count_ok"),
-        *[F.regexp_replace(field_of(name), r'^"(.*)"$', "$1").alias(f"__raw{i}")
-          for i, name in enumerate(names)])
-    staged = staged.select(
-        *keep, "clean_line", "__count_ok", *[f"__raw{i}" for i in range(len(columns))],
-        *[F.when(F.col(f"__raw{i}") != "", parse_text(F.col(f"__raw{i}"), t)).alias(f"__val{i}")
-          for i, (_, t) in enumerate(columns)])
-    # One compact expression decides validity; filters on the outcome are
-    # pushed below this projection, and a per-column expansion would be
-    # copied into them.
-    raws = F.array(*[F.col(f"__raw{i}") for i in range(len(columns))])
-    kinds = F.array(*[F.lit(t) for _, t in columns])
-    any_bad = F.exists(F.zip_with(raws, kinds, lambda raw, kind: (raw != "") & ~_parses(raw, kind)),
+    data = (lines.join(layouts, "file_path", "left").withColumn("clean_line", text)
+                 .filter((F.trim(F.col("clean_line")) != "") & (F.col("clean_line") != F.coalesce("__header", default))))
+    staged = data.select(*keep, "clean_line", F.split("clean_line", ",", -1).alias("__fields"),
+                         F.coalesce("__positions", _positions(default, columns)).alias("__positions"),
+                         F.coalesce("__kinds", _kinds(default, columns)).alias("__kinds"))
+    # Filters on the outcome are pushed below these projections, where nothing
+    # is shared between expressions: validity therefore splits the line once
+    # and goes through its fields in the order of the file.
+    any_bad = F.exists(F.zip_with(F.transform("__fields", _unquoted), "__kinds",
+                                  lambda raw, kind: (raw != "") & ~_parses(raw, kind)),
                        lambda bad: F.coalesce(bad, F.lit(False)))
-    reason = (F.when(~F.col("__count_ok"), F.lit(REJECT_FIELD_COUNT))
+    reason = (F.when(F.size("__fields") != len(columns), F.lit(REJECT_FIELD_COUNT))
                .when(any_bad, F.lit(REJECT_BAD_VALUE)))
-    classified = staged.select(*keep, "clean_line", reason.alias("reason"),
-                               *[F.when(F.col("__count_ok"), F.col(f"__val{i}")).alias(name)
-                                 for i, name in enumerate(names)])
+    staged = staged.select(
+        *keep, "clean_line", reason.alias("reason"), (F.size("__fields") == len(columns)).alias("__count_ok"),
+        *[_unquoted(F.get("__fields", F.get("__positions", F.lit(i)))).alias(f"__raw{i}") for i in range(len(columns))])
+    classified = staged.select(
+        *keep, "clean_line", "reason",
+        *[F.when(F.col("__count_ok") & (F.col(f"__raw{i}") != ""), parse_text(F.col(f"__raw{i}"), kind)).alias(name)
+          for i, (name, kind) in enumerate(columns)])
     return classified.withColumn("outcome", F.when(F.col("reason").isNull(), "valid").otherwise("reject"))
 
 
@@ -112,11 +123,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def classify_line_table(lines: DataFrame, columns: list[tuple[str, str]] = GREEN_CSV_COLUMNS) -> DataFrame:
     """Classify a table of landed lines; each file's line 1 is its header."""
-    # One header row per file; adaptive execution broadcasts it at run time.
-    headers = file_headers(lines)
-    with_header = lines.filter(F.col("line_number") != 1).join(headers, "file_path", "left")
-    return classify(with_header, columns, header=F.coalesce(F.col("__header"), F.lit("")),
-                    keep=["file_path", "line_number"])
+    return classify(lines.filter(F.col("line_number") != 1), file_headers(lines), columns, default_header="",
+                    keep=("file_path", "line_number"))
 
 
 def valid_rows(classified: DataFrame, columns: list[tuple[str, str]] = GREEN_CSV_COLUMNS,
@@ -158,10 +166,10 @@ def read_csv_text(spark: SparkSession, folder: str, columns: list[tuple[str, str
     lines = text_lines(spark, folder, pattern)
     text = F.regexp_replace("line", "\r$", "")
     names = F.array(*[F.lit(name) for name in sorted(name for name, _ in columns)])
-    headers = lines.filter(F.array_sort(F.split(text, ",")) == names).groupBy("file_path").agg(F.min(text).alias("__header"))
-    with_header = lines.join(headers, "file_path", "left")
-    header = F.coalesce("__header", F.lit(",".join(name for name, _ in columns)))
-    return valid_rows(classify(with_header, columns, header, keep=["file_path"]), columns, keep=("file_path",))
+    # Few lines hold a column's name, so only these are taken apart.
+    named = lines.filter(F.col("line").contains(columns[0][0]))
+    headers = named.filter(F.array_sort(F.split(text, ",")) == names).groupBy("file_path").agg(F.min(text).alias("__header"))
+    return valid_rows(classify(lines, headers, columns, ",".join(name for name, _ in columns)), columns, keep=("file_path",))
 
 
 def sizes_from_lines(lines: DataFrame) -> DataFrame:

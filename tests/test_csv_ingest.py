@@ -108,3 +108,31 @@ def test_columns_follow_each_files_own_header(spark, tmp_path):
             out.write(",".join(names[i] for i in order) + "\n" + ",".join(values[i] for i in order) + "\n")
     rows = cl.read_csv_text(spark, str(tmp_path)).select("VendorID", "congestion_surcharge").collect()
     assert rows == [(2, 2.75), (2, 2.75)]
+
+
+def test_headers_that_lack_repeat_or_add_columns(spark, tmp_path):
+    # Made-up files of 20 fields; fields that no declared column takes may hold anything.
+    names = [name for name, _ in cl.GREEN_CSV_COLUMNS]
+    values = ["2", "2024-01-01 00:00:00", "2024-01-01 00:10:00", '"N"', *["1"] * 15, "2.75"]
+    files = {"lacks": [*names[:19], "note"], "repeats": [*names[:19], "VendorID"], "none": ["x"], "null": None,
+             "quoted": names, "other": names}
+    last = {"quoted": '"2.75"', "other": "two"}
+    rows = [(file, 1, header and ",".join(header)) for file, header in files.items()]
+    rows += [(file, 2, ",".join([*values[:19], last.get(file, "free text")])) for file in [*files, "headless"]]
+    rows += [("other", 3, None), ("other", 4, " \r"), (None, 2, ",".join(values))]
+    lines = spark.createDataFrame(rows, "file_path string, line_number long, line string")
+    typed = {row["file_path"]: (row["VendorID"], row["congestion_surcharge"]) for row in ci.csv_trips(lines).collect()}
+    assert typed == {"lacks": (2, None), "repeats": (2, None), "none": (None, None), "null": (None, None),
+                     "quoted": (2, 2.75), "headless": (None, None), None: (None, None)}
+    assert [(row["file_path"], row["reason"]) for row in ci.csv_trip_rejects(lines).collect()] == [("other", "bad_value")]
+    (tmp_path / "headless.csv").write_text(",".join(values) + "\nVendorID,1\n")
+    rows = cl.read_csv_text(spark, str(tmp_path)).select("VendorID", "congestion_surcharge").collect()
+    assert rows == [(2, 2.75)]
+
+
+def test_a_line_is_split_once_to_judge_it(spark, tmp_path):
+    (tmp_path / "trips.csv").write_text(cl.GREEN_CSV_HEADER + "\n")
+    plan = cl.read_csv_text(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan()
+    judged = [line for line in plan.toString().split("\n") if "Filter" in line and "exists(" in line]
+    # Once to count the fields, once to check them.
+    assert len(judged) == 1 and judged[0].count("split(") == 2
