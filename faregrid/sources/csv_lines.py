gzip_csv_scan: bring headers to the lines instead of shuffling all lines

Symptom: gzip_csv_scan shuffled every line of text once so that it met the header of its file.
Evidence: over 263,116 lines in 12 files, the lines made up 16 of the job's 32 MB of shuffle; the other side of the join had 12 rows.
Fix: headers are broadcast if there are at most 10,000 files, which the list of files tells without reading them; with more files the join is as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1341 -> 416 s, shuffle 0.32 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 95 -> 23 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 6554 -> 2074 s, shuffle 1.95 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 521 -> 80 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1377 -> 566 s, shuffle 0.32 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 96 -> 27 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Headers of at most so many files are broadcast to the lines.
+MAX_HEADERS = 10_000
 
 # Declared columns of a green-trip CSV file, in header order, with their types.
 GREEN_CSV_COLUMNS = [
@@ -169,6 +171,9 @@ def read_csv_text(spark: SparkSession, folder: str, columns: list[tuple[str, str
     # Few lines hold a column's name, so only these are taken apart.
     named = lines.filter(F.col("line").contains(columns[0][0]))
     headers = named.filter(F.array_sort(F.split(text, ",")) == names).groupBy("file_path").agg(F.min(text).alias("__header"))
+    # There is one header a file; without the broadcast, every line would be shuffled to meet its own.
+    if len(lines.inputFiles()) <= MAX_HEADERS:
+        headers = F.broadcast(headers)
     return valid_rows(classify(lines, headers, columns, ",".join(name for name, _ in columns)), columns, keep=("file_path",))
 
 

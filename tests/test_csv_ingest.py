@@ -136,3 +136,21 @@ def test_a_line_is_split_once_to_judge_it(spark, tmp_path):
     judged = [line for line in plan.toString().split("\n") if "Filter" in line and "exists(" in line]
     # Once to count the fields, once to check them.
     assert len(judged) == 1 and judged[0].count("split(") == 2
+
+
+def test_lines_of_files_are_not_shuffled(spark, monkeypatch, tmp_path):
+    names = [name for name, _ in cl.GREEN_CSV_COLUMNS]
+    for file, header in (("a", names), ("b", names[::-1])):  # made-up trips
+        values = ["7" if name == "VendorID" else "" for name in header]
+        (tmp_path / f"{file}.csv").write_text(",".join(header) + "\n" + ",".join(values) + "\n")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few = cl.read_csv_text(spark, str(tmp_path))
+        assert "BroadcastHashJoin" in few._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(cl, "MAX_HEADERS", 1)
+        many = cl.read_csv_text(spark, str(tmp_path))
+        assert "SortMergeJoin" in many._jdf.queryExecution().executedPlan().toString()
+        assert [row["VendorID"] for row in few.collect()] == [row["VendorID"] for row in many.collect()] == [7, 7]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
